@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewfleet.feeds import FEEDS
-from brewfleet.operators import cleanse, dimensions, loads, quality, reports
+from brewfleet.operators import cleanse, dimensions, features, forecast, integrity, loads, quality, reports
+from brewfleet.plans.forecasting import FeatureRun
 from brewfleet.plans.star import ALL_FEEDS, Star
+from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, REPORT_SCHEMA, Lake
+from brewfleet.plans.warehouse import import_operational_logs as import_logs
+from brewfleet.plans.warehouse import refresh_warehouse as refresh
+from brewfleet.sources import landing, sinks
+from brewfleet.sources.tables import new_run_dir
 
 # Default parameters of the parameterised jobs.
 CUTOFF = "2024-06-15"
@@ -235,3 +241,257 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
     return reports.load_history(s.table("agent_job_runs"), s.table("agent_jobs"),
                                 name_pattern="Fleet%", days_back=7, as_of=AS_OF)
+
+
+# Landing folder ---------------------------------------------------------------
+
+def _landing(spark: SparkSession, data_dir: str):
+    s = Star(spark, data_dir)
+    return s, s.table("landing_files"), s.table("landing_lines"), s.table("processed_files")
+
+
+def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, listing, _, _ = _landing(spark, data_dir)
+    return landing.discover_files(listing)
+
+
+def route_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, listing, _, _ = _landing(spark, data_dir)
+    return landing.route_feeds(landing.discover_files(listing))
+
+
+def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, listing, _, ledger = _landing(spark, data_dir)
+    return landing.new_files(landing.route_feeds(landing.discover_files(listing)), ledger)
+
+
+def _new_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, listing, lines, ledger = _landing(spark, data_dir)
+    new = landing.new_files(landing.route_feeds(landing.discover_files(listing)), ledger)
+    return landing.classified_lines(lines, new)
+
+
+def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.scan_lines(_new_classified(spark, data_dir))
+
+
+def bind_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.bind_by_header(_new_classified(spark, data_dir))
+
+
+def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, listing, lines, ledger = _landing(spark, data_dir)
+    discovered = landing.discover_files(listing)
+    routed = landing.route_feeds(discovered)
+    classified = landing.classified_lines(lines, routed.select("file_name", "feed"))
+    return landing.file_outcomes(routed, ledger, classified)
+
+
+def profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, listing, lines, _ = _landing(spark, data_dir)
+    return landing.profile_lines(landing.discover_files(listing), lines)
+
+
+def parse_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_positional(landing.scan_lines(_new_classified(spark, data_dir)))
+
+
+def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take new landing files once into bronze tables of a fresh lake; per-file outcomes."""
+    from brewfleet.plans.ingest import ingest_new_files, ledger_of
+
+    _, listing, lines, ledger = _landing(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, "landing_to_bronze"))
+    return ingest_new_files(spark, lake, listing, lines, ledger_of(lake, ledger), RUN_DATE, "run-1")
+
+
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows dropped for their machine id and landing lines with too few fields."""
+    s = Star(spark, data_dir)
+    bronze = [cleanse.rejected_bronze(FEEDS[f], s.bronze(f)) for f in ALL_FEEDS]
+    short = landing.bound_lines(_new_classified(spark, data_dir)).filter(
+        F.col("header").isNotNull() & ~F.col("bound")).select(
+        "feed", F.col("file_name").alias("source"), "line_no", F.col("line").alias("raw"),
+        F.lit("short_line").alias("reason"))
+    return _union(bronze + [short])
+
+
+def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative row and file counts of each bronze feed per ingest day; the latest
+    day's snapshot of each feed is stored."""
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, "daily_snapshot"))
+    out = []
+    for f in ALL_FEEDS:
+        b = s.bronze(f)
+        latest = b.agg(F.max("ingest_date")).first()[0]
+        if latest is not None:
+            sinks.write_snapshot(b, lake.path(f"snapshots/bronze_{f}"), str(latest))
+        out.append(sinks.snapshot_counts(b, f))
+    return _union(out)
+
+
+def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rinse table as numbered ';' text lines, also written as a text file."""
+    s = Star(spark, data_dir)
+    silver = s.silver_out("rinse")
+    lines = sinks.delimited_lines(silver, FEEDS["rinse"].silver_columns, "record_hash")
+    path = new_run_dir(spark, "export_delimited") + "/rinse_history"
+    sinks.write_delimited(lines, path)
+    return lines
+
+
+def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create every feed, operational, dimension and fact table empty, if missing."""
+    from brewfleet.plans.schemas import declared_schemas
+
+    lake_dir = new_run_dir(spark, "lake")
+    return sinks.ensure_tables(spark, lake_dir, declared_schemas(spark, data_dir))
+
+
+# Stored flow --------------------------------------------------------------------
+
+def _stored_silver(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, DataFrame]:
+    s = Star(spark, data_dir)
+    out = {}
+    for f in ALL_FEEDS:
+        lake.append(s.silver(f), f"silver_{f}")
+        out[f] = lake.read(f"silver_{f}")
+    return out
+
+
+def import_operational_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, "import"))
+    silvers = _stored_silver(spark, data_dir, lake)
+    rows = import_logs(spark, lake, silvers, s.machine_changes)
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two loads (bronze up to the cutoff, then all) with an append-only audit row per table."""
+    from brewfleet.plans.audit import audited_loads
+
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, "load_audit"))
+    silvers = _stored_silver(spark, data_dir, lake)
+    return audited_loads(spark, lake, silvers, s.machine_changes, CUTOFF)
+
+
+def _built_lake(spark: SparkSession, data_dir: str, job: str) -> Lake:
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, job))
+    silvers = _stored_silver(spark, data_dir, lake)
+    import_logs(spark, lake, silvers, s.machine_changes)
+    refresh(spark, lake, s.code_seeds)
+    return lake
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, "refresh"))
+    silvers = _stored_silver(spark, data_dir, lake)
+    import_logs(spark, lake, silvers, s.machine_changes)
+    rows = refresh(spark, lake, s.code_seeds)
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
+
+
+def _lake_tables(lake: Lake):
+    logs = {f: lake.read(LOG_TABLE[f]) for f in ALL_FEEDS}
+    fcts = {f: lake.read(FACT_TABLE[f]) for f in ALL_FEEDS}
+    return logs, fcts
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _built_lake(spark, data_dir, "orphan_keys")
+    logs, fcts = _lake_tables(lake)
+    return integrity.orphan_keys(logs, fcts, lake.read("machine_names"), lake.read("dim_machine"),
+                                 lake.read_latest("dim_date"), lake.read("dim_time"),
+                                 lake.read_latest("dim_code"))
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _built_lake(spark, data_dir, "key_violations")
+    logs, fcts = _lake_tables(lake)
+    return integrity.key_violations(lake.read("machine_names"), logs, fcts, lake.read("dim_machine"),
+                                    lake.read_latest("dim_date"), lake.read("dim_time"),
+                                    lake.read_latest("dim_code"))
+
+
+def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _built_lake(spark, data_dir, "table_growth")
+    parts = [integrity.stored_size(FACT_TABLE[f], lake.read(FACT_TABLE[f]))
+             for f in ("cleaning", "rinse", "info", "product")]
+    return _union(parts).orderBy(F.desc("row_count"), "table_name")
+
+
+# Features and forecasts ------------------------------------------------------------
+
+def buckets_5min(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.buckets_5min(Star(spark, data_dir).log("product"))
+
+
+def buckets_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Star(spark, data_dir)
+    return features.buckets_hourly(s.log("cleaning"), s.log("rinse"))
+
+
+def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Star(spark, data_dir)
+    return features.align_feeds(s.log("product"), s.log("rinse"), s.log("cleaning"), s.log("info"))
+
+
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.fill_gaps(align_feeds(spark, data_dir))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.lag_output(features.lag_features(fill_gaps(spark, data_dir)))
+
+
+def split_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    lagged = features.lag_features(fill_gaps(spark, data_dir))
+    return features.split_series(lagged, features.split_cutoff(lagged)).select(
+        "machine_id", "bucket_start", "split")
+
+
+def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    lagged = features.lag_features(fill_gaps(spark, data_dir))
+    split = features.split_series(lagged, features.split_cutoff(lagged))
+    return features.apply_min_max(split, features.fit_min_max(split))
+
+
+def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FeatureRun(spark, data_dir, "forecast_linear").predictions("linear")
+
+
+def forecast_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FeatureRun(spark, data_dir, "forecast_tree").predictions("tree")
+
+
+def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FeatureRun(spark, data_dir, "forecast_forest").predictions("forest")
+
+
+def forecast_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FeatureRun(spark, data_dir, "forecast_mlp").predictions("mlp")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FeatureRun(spark, data_dir, "compare_models")
+    return forecast.compare_models(
+        {m: run.predictions(m) for m in ("linear", "tree", "forest", "mlp", "last_value")})
+
+
+def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FeatureRun(spark, data_dir, "forecast_targets").target_forecasts()
+
+
+def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts per machine and hour, written as a table and as JSON files."""
+    run = FeatureRun(spark, data_dir, "publish_forecasts")
+    wide = forecast.publish(run.target_forecasts())
+    wide.write.mode("overwrite").parquet(f"{run.dir}/published")
+    stored = spark.read.parquet(f"{run.dir}/published")
+    stored.select("json").write.mode("overwrite").text(f"{run.dir}/published_json")
+    return stored

@@ -25,6 +25,9 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Split generated methods earlier: the wide feeds (30 typed columns) otherwise
+    # exceed the JVM's 64 KB method limit and fall back to interpreted execution.
+    spark.conf.set("spark.sql.codegen.methodSplitThreshold", "256")
 
 
 def shared_dir(spark: SparkSession) -> str:
