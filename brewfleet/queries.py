@@ -495,3 +495,54 @@ def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(f"{run.dir}/published")
     stored.select("json").write.mode("overwrite").text(f"{run.dir}/published_json")
     return stored
+
+
+# Streams ---------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_dir(spark, job)
+    return f"{root}/lake", f"{root}/checkpoint"
+
+
+def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze product rows read as a stream and cleansed into silver once per record."""
+    from brewfleet.streaming import jobs
+    from brewfleet.streaming.batches import stream_table
+
+    s = Star(spark, data_dir)
+    lake, ckpt = _stream_dirs(spark, "stream_silver")
+    src = stream_table(spark, data_dir, "bronze_product", s.bronze("product").schema)
+    return jobs.stream_silver(spark, src, lake, ckpt, "product")
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines read as a stream; each new file enters bronze once."""
+    from brewfleet.streaming import jobs
+    from brewfleet.streaming.batches import stream_table
+
+    s, listing, lines, ledger = _landing(spark, data_dir)
+    lake, ckpt = _stream_dirs(spark, "stream_ingest")
+    src = stream_table(spark, data_dir, "landing_lines", lines.schema)
+    return jobs.stream_ingest(spark, src, listing, ledger, lake, ckpt, run_date_of=lambda e: RUN_DATE)
+
+
+def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze product rows as a stream, kept as current 5-minute buckets of the product log."""
+    from brewfleet.streaming import jobs
+    from brewfleet.streaming.batches import stream_table
+
+    s = Star(spark, data_dir)
+    lake, ckpt = _stream_dirs(spark, "stream_features")
+    src = stream_table(spark, data_dir, "bronze_product", s.bronze("product").schema)
+    return jobs.stream_features(spark, src, lake, ckpt)
+
+
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four bronze feeds as streams, kept current in the logs and the star schema."""
+    from brewfleet.streaming import jobs
+    from brewfleet.streaming.batches import stream_table
+
+    s = Star(spark, data_dir)
+    lake, ckpt = _stream_dirs(spark, "stream_warehouse")
+    srcs = {f: stream_table(spark, data_dir, f"bronze_{f}", s.bronze(f).schema) for f in ALL_FEEDS}
+    return jobs.stream_warehouse(spark, srcs, s.machine_changes, s.code_seeds, lake, ckpt)
