@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from brewfleet.feeds import FEEDS
 from brewfleet.operators import dimensions, facts, loads
-from brewfleet.sources.tables import exists
+from brewfleet.sources.tables import exists, has_data
 
 LOG_TABLE = {"cleaning": "cleaning_logs", "rinse": "rinse_logs", "product": "product_logs",
              "info": "info_logs"}
@@ -40,7 +40,8 @@ class Lake:
         return exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(name)) if self.has(name) else None
+        """The stored table, or None while it holds no rows."""
+        return self.spark.read.parquet(self.path(name)) if has_data(self.spark, self.path(name)) else None
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         w = df.write.mode("append")

@@ -67,3 +67,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds any data file or partition folder.
+
+    Writing zero rows leaves a folder with only a success marker, which Spark
+    cannot read a schema from; such a table counts as absent.
+    """
+    if not exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(hpath).isDirectory():
+        return True
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(hpath))
