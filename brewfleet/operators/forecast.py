@@ -310,7 +310,7 @@ def next_hour_features(dense: DataFrame) -> DataFrame:
     last = dense.groupBy("machine_id").agg(F.max("bucket_start").alias("_last"))
     recent = dense.join(last, "machine_id").filter(
         F.col("bucket_start") >= F.timestamp_add("HOUR", F.lit(-2), F.col("_last")))
-    back = (F.timestampdiff("HOUR", F.col("bucket_start"), F.col("_last")) + 1).alias("k")
+    back = (F.timestamp_diff("HOUR", F.col("bucket_start"), F.col("_last")) + 1).alias("k")
     recent = recent.select("machine_id", "_last", back, *LAG_BASES)
     aggs = [F.coalesce(F.max(F.when(F.col("k") == k, F.col(c))), F.lit(0)).alias(f"{c}_lag{k}")
             for c in LAG_BASES for k in (1, 2, 3)]
