@@ -10,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that Python's str.strip() treats as whitespace: ASCII controls
-# \t \n \v \f \r, the separators \x1c-\x1f, NEL and every Unicode space
-# separator (category Z).
-_WS = r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F}\x{85}\p{Z}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+# Every character Python's str.strip() removes (all lie below U+3001).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # A number: optional sign, digits with an optional fraction or a bare
 # fraction, optional exponent.  Guards casts, since Spark's own string to
@@ -29,7 +26,7 @@ SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing whitespace (tabs, CR and Unicode spaces too)."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_text(c: Column, keep_single_quote: bool = False) -> Column:

@@ -271,3 +271,27 @@ def machine_history(changes: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"),
         *HISTORY_ATTRS,
     )
+
+
+def status_junk_dim(fact_cleaning: DataFrame) -> DataFrame:
+    """One member per pair of pump-error flags seen in the cleaning fact.
+
+    status_id = 2 * left + right (each flag 0 or 1), with a readable label and
+    the number of cycles holding the pair; aggregated with partial aggregation.
+    """
+    left = F.col("milk_pump_error_left").cast("int")
+    right = F.col("milk_pump_error_right").cast("int")
+    pairs = fact_cleaning.groupBy(left.alias("pump_error_left"), right.alias("pump_error_right")).agg(
+        F.count(F.lit(1)).alias("cycles"))
+
+    def word(c: str) -> F.Column:
+        return F.when(F.col(c) == 1, "error").otherwise("ok")
+
+    return pairs.select(
+        (F.col("pump_error_left") * 2 + F.col("pump_error_right")).alias("status_id"),
+        (F.col("pump_error_left") == 1).alias("pump_error_left"),
+        (F.col("pump_error_right") == 1).alias("pump_error_right"),
+        F.concat(F.lit("left "), word("pump_error_left"), F.lit(", right "), word("pump_error_right"))
+        .alias("label"),
+        "cycles",
+    )

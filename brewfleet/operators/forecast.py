@@ -162,12 +162,14 @@ def _gradient_task(cols: list[str], n_in: int, n_hidden: int, w, y_scale: float)
 
 
 def _gradient_sums(train: DataFrame, n_hidden: int, w: np.ndarray, y_scale: float) -> np.ndarray:
-    """Full-batch gradient: per-task NumPy sums, added up by a Spark aggregation."""
-    size = mlp_size(len(SCALED), n_hidden)
+    """Full-batch gradient: one NumPy sum per task, added up on the driver.
+
+    Each task returns a single vector of len(weights) + 1 numbers, so the
+    driver receives one small row per task whatever the number of rows.
+    """
     task = _gradient_task(SCALED, len(SCALED), n_hidden, w, y_scale)
-    parts = train.select(*SCALED, "product_count").mapInPandas(task, "g array<double>")
-    summed = parts.agg(F.array(*[F.sum(F.get(F.col("g"), i)) for i in range(size + 1)]).alias("s"))
-    return np.array(summed.first()["s"], dtype=float)
+    parts = train.select(*SCALED, "product_count").mapInPandas(task, "g array<double>").collect()
+    return np.sum([np.array(r["g"], dtype=float) for r in parts], axis=0)
 
 
 def rprop_step(w, g, prev, step, up: float = 1.2, down: float = 0.5, max_step: float = 1.0,
@@ -219,9 +221,16 @@ def mlp_predict(df: DataFrame, n_hidden: int, w: np.ndarray, y_scale: float) ->
 def forecast_mlp(spark: SparkSession, scaled: DataFrame, weights_path: str, epochs: int = 60,
                  seed: int = 11, n_hidden: int = 6) -> DataFrame:
     """Fit on train rows (every epoch over the full batch), store the weights, predict test rows."""
-    train = scaled.filter(F.col("split") == "train")
+    # Every epoch reads the training rows, so they are kept in executor memory
+    # (spilling to disk); a lost executor recomputes them from the stored features.
+    cores = spark.sparkContext.defaultParallelism
+    train = scaled.filter(F.col("split") == "train").select(*SCALED, "product_count")
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
+    train = train.persist()
     y_scale = float(train.agg(F.max("product_count")).first()[0] or 1.0) or 1.0
     w, losses = train_mlp_rprop(train, n_hidden=n_hidden, epochs=epochs, seed=seed, y_scale=y_scale)
+    train.unpersist()
     spark.createDataFrame(
         [(json.dumps({"n_in": len(SCALED), "n_hidden": n_hidden, "y_scale": y_scale,
                       "weights": w.tolist(), "sse_by_epoch": losses}),)],

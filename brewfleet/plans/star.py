@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from brewfleet.feeds import BRONZE_TABLE, FEEDS
 from brewfleet.operators import cleanse, dimensions, facts, loads
-from brewfleet.sources.tables import prepare_session, read_table
+from brewfleet.sources.tables import prepare_session, read_table, spread
+
+# Raw tables whose rows each pass through per-row cleansing or parsing.
+RAW_TABLES = {"bronze_product", "bronze_rinse", "bronze_cleaning", "bronze_info", "landing_lines"}
 
 ALL_FEEDS = ("product", "rinse", "cleaning", "info")
 
@@ -33,7 +36,10 @@ class Star:
         return self._memo[key]
 
     def table(self, name: str) -> DataFrame:
-        return self._once(("table", name), lambda: read_table(self.spark, self.data_dir, name))
+        def build():
+            df = read_table(self.spark, self.data_dir, name)
+            return spread(df) if name in RAW_TABLES else df
+        return self._once(("table", name), build)
 
     def bronze(self, feed: str) -> DataFrame:
         return self.table(BRONZE_TABLE[feed])

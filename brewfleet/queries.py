@@ -153,6 +153,11 @@ def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.date_hierarchy(Star(spark, data_dir).dim_date())
 
 
+def status_junk_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pump-error flag pairs of the cleaning fact as a small junk dimension."""
+    return dimensions.status_junk_dim(Star(spark, data_dir).fact("cleaning"))
+
+
 def machine_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.machine_history(Star(spark, data_dir).machine_changes)
 
@@ -446,19 +451,15 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.lag_output(features.lag_features(fill_gaps(spark, data_dir)))
+    return features.lag_output(FeatureRun(spark, data_dir, "lag_features").lagged)
 
 
 def split_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    lagged = features.lag_features(fill_gaps(spark, data_dir))
-    return features.split_series(lagged, features.split_cutoff(lagged)).select(
-        "machine_id", "bucket_start", "split")
+    return FeatureRun(spark, data_dir, "split_series").split.select("machine_id", "bucket_start", "split")
 
 
 def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lagged = features.lag_features(fill_gaps(spark, data_dir))
-    split = features.split_series(lagged, features.split_cutoff(lagged))
-    return features.apply_min_max(split, features.fit_min_max(split))
+    return FeatureRun(spark, data_dir, "normalize_features").scaled
 
 
 def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:

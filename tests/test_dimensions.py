@@ -93,3 +93,10 @@ def test_machine_history_versions(spark):
         (2, ts(2024, 1, 5), None, True, None),
     ]
     assert h[0]["machine_name"] == "Bar"
+
+
+def test_status_junk_dim(spark):
+    f = spark.createDataFrame([(True, False), (True, False), (False, False), (True, True)],
+                              "milk_pump_error_left boolean, milk_pump_error_right boolean")
+    got = {r["status_id"]: (r["label"], r["cycles"]) for r in dimensions.status_junk_dim(f).collect()}
+    assert got == {2: ("left error, right ok", 2), 0: ("left ok, right ok", 1), 3: ("left error, right error", 1)}
