@@ -83,7 +83,7 @@ def silver(spec: FeedSpec, bronze: DataFrame, accepted: DataFrame | None = None,
 
 
 def silver_output(spec: FeedSpec, df: DataFrame) -> DataFrame:
-    """The published silver columns in contract order."""
+    """The published silver columns, in feed order."""
     return df.select(*spec.silver_columns, "source_file", "record_hash")
 
 

@@ -141,10 +141,6 @@ def unknown_member(members: DataFrame, spark: SparkSession) -> DataFrame:
     return members.select(*MEMBER_COLUMNS).unionByName(missing)
 
 
-def list_members(members: DataFrame, list_name: str) -> DataFrame:
-    return members.filter(F.col("list_name") == list_name).select("code", "label")
-
-
 def event_dates(silvers: dict[str, DataFrame]) -> DataFrame:
     """Distinct dates of the event timestamps across silver feeds."""
     from brewfleet.feeds import FEEDS

@@ -5,7 +5,7 @@ estimators.  The multilayer perceptron has no MLlib regressor, so it is
 trained here by resilient back-propagation (RProp; Riedmiller and Braun,
 1993): every epoch is one Spark job in which each task sums the squared-error
 gradient of its partition with NumPy, and only those per-task sums (one small
-vector per task) reach the driver.  Weight steps follow the sign of the
+vector per task) reach the Spark driver.  Weight steps follow the sign of the
 full-batch gradient.
 """
 
@@ -28,7 +28,6 @@ SCALED = [f"{p}_s" for p in PREDICTORS]
 # Tree, forest and perceptron forecast whole drinks: the regression output is
 # rounded to the nearest count (never negative).  Most machine-hours hold no
 # drink, and a fractional forecast there costs squared error on every quiet hour.
-PRED_COLUMNS = ["machine_id", "bucket_start", "actual", "predicted"]
 
 
 def _assembler(cols: list[str]) -> VectorAssembler:
@@ -162,7 +161,7 @@ def _gradient_task(cols: list[str], n_in: int, n_hidden: int, w, y_scale: float)
 
 
 def _gradient_sums(train: DataFrame, n_hidden: int, w: np.ndarray, y_scale: float) -> np.ndarray:
-    """Full-batch gradient: one NumPy sum per task, added up on the driver.
+    """Full-batch gradient: one NumPy sum per task, added up on the Spark driver.
 
     Each task returns a single vector of len(weights) + 1 numbers, so the
     driver receives one small row per task whatever the number of rows.

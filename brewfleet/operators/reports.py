@@ -71,7 +71,9 @@ def product_popularity(fact_product: DataFrame, members: DataFrame, k: int = 10)
     ).filter(F.col("rank") <= k)
     labels = members.filter(F.col("list_name") == "product_type").select(
         F.col("code").alias("product_type_id"), "label")
-    return ranked.join(F.broadcast(labels), "product_type_id", "left").select(
+    # Product codes carry no range check, so their label list has no fixed bound:
+    # adaptive execution picks the join from its runtime size.
+    return ranked.join(labels, "product_type_id", "left").select(
         F.col("rank").cast("int"), "product_type_id", "label", "product_count",
         F.col("share").cast("double"))
 
@@ -95,20 +97,18 @@ def cleaning_effectiveness(fact_cleaning: DataFrame) -> DataFrame:
 def operational_efficiency(fact_product: DataFrame, product_log: DataFrame) -> DataFrame:
     """How drinks end per machine; mean extraction time from the log (NULLs skipped).
 
-    Facts and log rows share ids, so the extraction time is brought in by an
-    equi-join on the id rather than a second aggregation pass.
+    Every fact comes from one log row, so both sides are first reduced to one
+    row per machine and only those small results are joined.
     """
-    ext = product_log.select(F.col("log_id").alias("production_id"), "ext_time")
-    rows = fact_product.select("production_id", "machine_id", "stopped_id").join(
-        ext, "production_id", "left")
     n = _n()
-    return rows.groupBy("machine_id").agg(
+    ends = fact_product.groupBy("machine_id").agg(
         n.alias("products"),
         (F.count_if(F.col("stopped_id") == 0) / n).alias("share_finished"),
         (F.count_if(F.col("stopped_id") == 1) / n).alias("share_stopped"),
         (F.count_if(F.col("stopped_id").isin(2, 3)) / n).alias("share_aborted"),
-        F.avg("ext_time").alias("mean_ext_time"),
     )
+    ext = product_log.groupBy("machine_id").agg(F.avg("ext_time").alias("mean_ext_time"))
+    return ends.join(ext, "machine_id", "left")
 
 
 def maintenance_patterns(cleaning_log: DataFrame, as_of: str = "2024-07-01 00:00:00") -> DataFrame:

@@ -1,5 +1,7 @@
 """Bronze to silver on hand-made rows, including dirty and repeated ones."""
 
+# All telemetry rows here are made up for the tests, some deliberately corrupted.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Dimensions: calendar, minutes, code lists, machines and history."""
 
+# All telemetry rows here are made up for the tests, some deliberately corrupted.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Facts: calendar keys, code resolution, flags, measures and durations."""
 
+# All telemetry rows here are made up for the tests, some deliberately corrupted.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Operational loads: keys, batches, ids and the rinse reload."""
 
+# All telemetry rows here are made up for the tests, some deliberately corrupted.
+
 from __future__ import annotations
 
 from pyspark.sql import functions as F
