@@ -37,15 +37,20 @@ def staged(spec: FeedSpec, bronze: DataFrame, keep_rejected: bool = False) -> Da
     return s1.select("*", *helpers)
 
 
+def typed_from_staged(spec: FeedSpec, rows: DataFrame) -> DataFrame:
+    """Typed silver columns from staged rows (see ``staged``)."""
+    cols: list[Column] = [F.col("machine_id")]
+    for r in spec.rules:
+        cols.extend(r.typed())
+    return rows.select(*cols, "source_file", "ingest_date", "record_hash")
+
+
 def typed_rows(spec: FeedSpec, bronze: DataFrame) -> DataFrame:
     """Bronze rows that pass the machine rule, typed, with their record_hash.
 
     Keeps ``source_file`` and ``ingest_date``; no deduplication yet.
     """
-    cols: list[Column] = [F.col("machine_id")]
-    for r in spec.rules:
-        cols.extend(r.typed())
-    return staged(spec, bronze).select(*cols, "source_file", "ingest_date", "record_hash")
+    return typed_from_staged(spec, staged(spec, bronze))
 
 
 def dedupe_records(spec: FeedSpec, rows: DataFrame) -> DataFrame:
@@ -92,16 +97,20 @@ def value_warnings(spec: FeedSpec, bronze: DataFrame) -> DataFrame:
 
     Rows are those the silver query keeps by machine id, before deduplication.
     """
+    return warnings_from_staged(spec, staged(spec, bronze))
+
+
+def warnings_from_staged(spec: FeedSpec, rows: DataFrame) -> DataFrame:
+    """Value warnings of staged rows (see ``value_warnings``)."""
     items = []
     for r in spec.rules:
         reason = r.warning()
-        if reason is None:
-            continue
-        items.append(F.struct(F.lit(r.raw).alias("column_name"),
-                              F.col(f"_c_{r.raw}").alias("value"),
-                              reason.alias("reason")))
+        if reason is not None:
+            items.append(F.struct(F.lit(r.raw).alias("column_name"),
+                                  F.col(f"_c_{r.raw}").alias("value"),
+                                  reason.alias("reason")))
     found = F.filter(F.array(*items), lambda s: s["reason"].isNotNull())
-    return staged(spec, bronze).select(
+    return rows.select(
         F.lit(spec.name).alias("feed"), "source_file", F.inline(found)
     ).select("feed", "source_file", "column_name", "value", "reason")
 
