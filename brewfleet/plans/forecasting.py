@@ -31,7 +31,8 @@ class FeatureRun:
     @cached_property
     def aligned(self) -> DataFrame:
         s = self.star
-        return feat.align_feeds(s.log("product"), s.log("rinse"), s.log("cleaning"), s.log("info"))
+        return feat.align_feeds(s.log_rows("product"), s.log_rows("rinse"), s.log_rows("cleaning"),
+                                s.log_rows("info"))
 
     @cached_property
     def dense(self) -> DataFrame:

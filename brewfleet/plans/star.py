@@ -58,6 +58,19 @@ class Star:
             return loads.load_keyed_log(feed, self.silver(feed))
         return self._once(("log", feed), build)
 
+    def log_rows(self, feed: str) -> DataFrame:
+        """The log's rows without ids, for reports that never show an id.
+
+        Skips the distributed numbering (a window, an aggregate and a join)."""
+        def build():
+            if feed == "rinse":
+                rows = loads.loadable("rinse", self.silver("rinse"))
+            else:
+                rows = loads.new_log_rows(feed, self.silver(feed))
+            return rows.select(F.lit(None).cast("bigint").alias("log_id"),
+                               *FEEDS[feed].silver_columns, "record_hash")
+        return self._once(("log_rows", feed), build)
+
     @cached_property
     def code_seeds(self) -> DataFrame:
         return self.table("code_seeds")
@@ -73,14 +86,16 @@ class Star:
             return dimensions.upsert_lookups(self.code_seeds, existing)
         return self._once(("members", tuple(feeds)), build)
 
-    def fact(self, feed: str) -> DataFrame:
+    def fact(self, feed: str, numbered: bool = True) -> DataFrame:
+        """The fact rows of one feed; numbered=False leaves the fact id NULL."""
         def build():
+            log = self.log(feed) if numbered else self.log_rows(feed)
             if feed == "info":
-                return facts.fact_info(self.log("info"))
+                return facts.fact_info(log)
             builder = {"product": facts.fact_product, "rinse": facts.fact_rinse,
                        "cleaning": facts.fact_cleaning}[feed]
-            return builder(self.log(feed), self.members((feed,)))
-        return self._once(("fact", feed), build)
+            return builder(log, self.members((feed,)))
+        return self._once(("fact", feed, numbered), build)
 
     @cached_property
     def machine_changes(self) -> DataFrame:

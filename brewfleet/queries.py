@@ -155,7 +155,7 @@ def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_junk_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pump-error flag pairs of the cleaning fact as a small junk dimension."""
-    return dimensions.status_junk_dim(Star(spark, data_dir).fact("cleaning"))
+    return dimensions.status_junk_dim(Star(spark, data_dir).fact("cleaning", numbered=False))
 
 
 def machine_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def fact_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drinks per day and product type, from the raw product feed through the star."""
-    return reports.daily_product_counts(Star(spark, data_dir).fact("product"))
+    return reports.daily_product_counts(Star(spark, data_dir).fact("product", numbered=False))
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,40 +197,41 @@ def labelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return reports.machine_performance(s.fact("cleaning"), s.fact("rinse"), s.fact("product"))
+    return reports.machine_performance(s.fact("cleaning", numbered=False), s.fact("rinse", numbered=False),
+                                       s.fact("product", numbered=False))
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return reports.product_popularity(s.fact("product"), s.members(("product",)), k=10)
+    return reports.product_popularity(s.fact("product", numbered=False), s.members(("product",)), k=10)
 
 
 def cleaning_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cleaning_effectiveness(Star(spark, data_dir).fact("cleaning"))
+    return reports.cleaning_effectiveness(Star(spark, data_dir).fact("cleaning", numbered=False))
 
 
 def operational_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return reports.operational_efficiency(s.fact("product"), s.log("product"))
+    return reports.operational_efficiency(s.fact("product", numbered=False), s.log_rows("product"))
 
 
 def maintenance_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.maintenance_patterns(Star(spark, data_dir).log("cleaning"), f"{AS_OF} 00:00:00")
+    return reports.maintenance_patterns(Star(spark, data_dir).log_rows("cleaning"), f"{AS_OF} 00:00:00")
 
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.quality_metrics(Star(spark, data_dir).log("product"))
+    return reports.quality_metrics(Star(spark, data_dir).log_rows("product"))
 
 
 def usage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return reports.usage_patterns(s.fact("product"), s.dim_date(), s.dim_time())
+    return reports.usage_patterns(s.fact("product", numbered=False), s.dim_date(), s.dim_time())
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return reports.fleet_daily_summary(s.fact("product"), s.fact("cleaning"), s.fact("rinse"),
-                                       s.fact("info"))
+    return reports.fleet_daily_summary(*[s.fact(f, numbered=False)
+                                         for f in ("product", "cleaning", "rinse", "info")])
 
 
 def approx_active_machines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +240,7 @@ def approx_active_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quality_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_quality_quantiles(Star(spark, data_dir).log("product"))
+    return reports.approx_quality_quantiles(Star(spark, data_dir).log_rows("product"))
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,17 +434,18 @@ def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 # Features and forecasts ------------------------------------------------------------
 
 def buckets_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.buckets_5min(Star(spark, data_dir).log("product"))
+    return features.buckets_5min(Star(spark, data_dir).log_rows("product"))
 
 
 def buckets_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return features.buckets_hourly(s.log("cleaning"), s.log("rinse"))
+    return features.buckets_hourly(s.log_rows("cleaning"), s.log_rows("rinse"))
 
 
 def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return features.align_feeds(s.log("product"), s.log("rinse"), s.log("cleaning"), s.log("info"))
+    return features.align_feeds(s.log_rows("product"), s.log_rows("rinse"), s.log_rows("cleaning"),
+                                s.log_rows("info"))
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
