@@ -23,9 +23,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash partitioning on all columns: deterministic on retry without the
-        # pre-sort a round-robin repartition needs.
-        return df.repartition(cores, *df.columns)
+        # Round-robin names no column, so column pruning still reaches the scan
+        # below it; Spark sorts rows before it to stay deterministic on retry.
+        return df.repartition(cores)
     return df
 
 
