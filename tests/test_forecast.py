@@ -128,3 +128,31 @@ def test_target_models_beat_lag1_on_training_rows(spark, tmp_folder):
         j = json.loads(r["json"])
         assert j["machine_id"] == r["machine_id"] and j["products"] == r["predicted_products"]
         assert j["bucket_start"] == r["bucket_start"].strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_split_and_scaling_laws(spark):
+    t = dt.datetime(2024, 1, 1)
+    rng = np.random.default_rng(9)
+    rows = [(m, t + dt.timedelta(hours=h), int(rng.poisson(1.0)), int(rng.poisson(0.2)), 0, 0, None)
+            for m in (1, 2) for h in range(200)]
+    aligned = spark.createDataFrame(rows, "machine_id int, bucket_start timestamp_ntz, product_count bigint, "
+                                          "rinse_count bigint, cleaning_count bigint, info_count bigint, "
+                                          "ext_time_mean double")
+    lagged = features.lag_features(features.fill_gaps(aligned))
+    split = features.split_series(lagged, features.split_cutoff(lagged))
+    r = split.groupBy("split").agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
+    b = {x["split"]: x for x in r.collect()}
+    assert b["train"]["hi"] < b["test"]["lo"]
+    ranges = features.fit_min_max(split)
+    scaled = features.apply_min_max(split, ranges)
+    train = scaled.filter(F.col("split") == "train")
+    for p in features.PREDICTORS:
+        lo, hi = ranges[p]
+        got = train.agg(F.min(f"{p}_s"), F.max(f"{p}_s")).first()
+        if hi == lo:
+            assert (got[0], got[1]) == (0.0, 0.0)
+        else:
+            assert (got[0], got[1]) == (0.0, 1.0)
+            back = scaled.join(split, ["machine_id", "bucket_start"]).select(
+                (features.inverse_min_max(F.col(f"{p}_s"), lo, hi) - F.col(p)).alias("d"))
+            assert back.agg(F.max(F.abs("d"))).first()[0] < 1e-9
