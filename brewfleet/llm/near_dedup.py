@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brewfleet.llm.common import read_documents, stored, whole_text
 from brewfleet.llm.components import components
@@ -112,10 +113,16 @@ def possible_links(compared: DataFrame, percent: int) -> DataFrame:
     narrow = compared.select("hub", "row", "n", "shared", "linked")
     inside = narrow.alias("l").join(narrow.alias("r"), (F.col("l.hub") == F.col("r.hub")) & apart & order & allows(shared))
     parts = compared.select("hub", "row", "n", "shared", "linked", F.explode("beyond").alias("part"))
-    both = parts.alias("l").join(parts.alias("r"), (F.col("l.hub") == F.col("r.hub")) & apart & order
-                                 & (F.col("l.part") == F.col("r.part")))
+    # Shingles that the same rows have beyond the hub count as one, with a weight.
+    holders = parts.groupBy("hub", "part").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("row")).alias("held_by"))
+    edits = parts.join(holders.where("rows > 1"), ["hub", "part"]).groupBy(
+        "hub", "row", "n", "shared", "linked", "held_by").agg(F.count(F.lit(1)).alias("weight"))
+    edits = edits.withColumn("most", F.sum("weight").over(Window.partitionBy("hub", "row")))
+    both = edits.alias("l").join(edits.alias("r"), (F.col("l.hub") == F.col("r.hub")) & apart & order
+                                 & (F.col("l.held_by") == F.col("r.held_by"))
+                                 & allows(shared + F.least("l.most", "r.most")))
     beyond = both.groupBy("l.hub", "l.row", F.col("r.row").alias("other"), "l.n", F.col("r.n").alias("n_other"),
-                                  shared.alias("shared")).agg(F.count(F.lit(1)).alias("more"))
+                          shared.alias("shared")).agg(F.sum("l.weight").alias("more"))
     likely = beyond.where((F.col("shared") + F.col("more")) * (100 + percent) >= percent * (F.col("n") + F.col("n_other")))
     pairs = inside.select(F.col("l.row").alias("row"), F.col("r.row").alias("hub")).unionByName(
         likely.select("row", F.col("other").alias("hub")))
