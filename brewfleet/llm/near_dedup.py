@@ -142,7 +142,8 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     buckets = stored(shared_buckets(classes), "hubs")
     involved = buckets.select("row").distinct()
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), whole_text("text").alias("text"))
-    texts = stored(numbered.join(involved, "row"), "candidate-texts")
+    # Always a merge join: whether Spark could broadcast the rows would depend on the size of the corpus.
+    texts = stored(numbered.join(involved.hint("merge"), "row"), "candidate-texts")
     first = stored(compare(buckets.where("row != hub").select("hub", "row").distinct(), texts, percent), "compared")
     second = compare(possible_links(first, percent), texts, percent)
     links = first.where("linked").select(F.col("hub").alias("a"), F.col("row").alias("b")).unionByName(
