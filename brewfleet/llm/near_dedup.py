@@ -26,7 +26,7 @@ from brewfleet.llm.common import read_documents, stored, whole_text
 from brewfleet.llm.components import components
 from brewfleet.llm.shingles import band_keys, near, shingle_set
 
-PERCENT = 85
+PERCENT = 80
 BLOCK = 500  # texts that one task compares with the same hub at a time
 
 SIGNED = "doc_id long, row long, n_shingles long, same binary, bands array<long>"
@@ -169,5 +169,5 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the smallest id among its near copies."""
-    return near_copies(read_documents(spark, data_dir)).drop("row")
+    """Every document with the smallest id among its near copies, at a similarity of 0.85 or more."""
+    return near_copies(read_documents(spark, data_dir), 85).drop("row")

@@ -6,8 +6,8 @@ import numpy as np
 import xxhash
 
 WORDS = 5
-PERMUTATIONS = 50
-BANDS = 20
+PERMUTATIONS = 75
+BANDS = 30
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(2024)
 _FACTORS = _rng.integers(0, 2**63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
