@@ -41,8 +41,7 @@ def measure(c: str) -> Column:
                       F.lit(0).cast("decimal(10,2)")).alias(c)
 
 
-def resolve_codes(df: DataFrame, feed: str, members: DataFrame,
-                  broadcast_all: bool = False) -> DataFrame:
+def resolve_codes(df: DataFrame, feed: str, members: DataFrame) -> DataFrame:
     """Replace each code column by its dimension key.
 
     NULL becomes the column's default; a code the list lacks becomes the
@@ -51,7 +50,7 @@ def resolve_codes(df: DataFrame, feed: str, members: DataFrame,
     for b in bindings_for(feed):
         codes = members.filter(F.col("list_name") == b.list_name).select(
             F.col("code").alias(f"_m_{b.fact_column}")).distinct()
-        if b.bounded or broadcast_all:
+        if b.bounded:
             codes = F.broadcast(codes)
         code = F.coalesce(F.col(b.column).cast("int"), F.lit(b.default_for_fact))
         df = df.withColumn(f"_c_{b.fact_column}", code)
@@ -70,10 +69,9 @@ def _not_loaded(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
     return rows.join(existing.select("record_hash"), "record_hash", "left_anti")
 
 
-def fact_product(log: DataFrame, members: DataFrame, existing: DataFrame | None = None,
-                 broadcast_all: bool = False) -> DataFrame:
+def fact_product(log: DataFrame, members: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     rows = _not_loaded(log, existing)
-    rows = resolve_codes(rows, "product", members, broadcast_all)
+    rows = resolve_codes(rows, "product", members)
     ts = F.col("timestamp")
     return rows.select(
         F.col("log_id").alias("production_id"),
@@ -90,10 +88,9 @@ def fact_product(log: DataFrame, members: DataFrame, existing: DataFrame | None
     )
 
 
-def fact_rinse(log: DataFrame, members: DataFrame, existing: DataFrame | None = None,
-               broadcast_all: bool = False) -> DataFrame:
+def fact_rinse(log: DataFrame, members: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     rows = _not_loaded(log, existing)
-    rows = resolve_codes(rows, "rinse", members, broadcast_all)
+    rows = resolve_codes(rows, "rinse", members)
     ts = F.col("timestamp")
     return rows.select(
         F.col("log_id").alias("rinse_id"),
@@ -112,10 +109,9 @@ def cleaning_duration_minutes(start: Column, end: Column) -> Column:
     return (minute_index(end) - minute_index(start)).cast("int")
 
 
-def fact_cleaning(log: DataFrame, members: DataFrame, existing: DataFrame | None = None,
-                  broadcast_all: bool = False) -> DataFrame:
+def fact_cleaning(log: DataFrame, members: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     rows = _not_loaded(log, existing)
-    rows = resolve_codes(rows, "cleaning", members, broadcast_all)
+    rows = resolve_codes(rows, "cleaning", members)
     s, e = F.col("timestamp_start"), F.col("timestamp_end")
     return rows.select(
         F.col("log_id").alias("cleaning_id"),

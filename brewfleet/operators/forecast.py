@@ -91,8 +91,8 @@ def select_and_fit(make, grid: list[dict], scaled: DataFrame, model_path: str,
     return fit_and_predict(make(**best), scaled, model_path, whole)
 
 
-TREE_GRID = [{"maxDepth": d} for d in (2, 3, 4, 6)]
-FOREST_GRID = [{"maxDepth": d} for d in (2, 4, 6)]
+TREE_GRID = [{"maxDepth": d} for d in (0, 1, 2, 3, 4, 6)]
+FOREST_GRID = [{"maxDepth": d} for d in (0, 1, 2, 4, 6)]
 
 
 def forecast_tree(scaled: DataFrame, model_path: str, seed: int = 7) -> DataFrame:
@@ -247,7 +247,10 @@ def last_value(lagged_split: DataFrame) -> DataFrame:
 
 
 def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:
-    """RMSE, MAE and R² per model on the test rows; best = lowest RMSE, ties by name."""
+    """RMSE, MAE and R² per model on the test rows; best = lowest RMSE, ties by name.
+
+    R² is null when all test rows hold the same value.
+    """
     rows = None
     for name, df in predictions.items():
         d = df.select(F.lit(name).alias("model"), F.col("actual").cast("double").alias("y"),
@@ -261,8 +264,8 @@ def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg((F.col("p") - F.col("y")) ** 2)).alias("rmse"),
         F.avg(F.abs(F.col("p") - F.col("y"))).alias("mae"),
-        (1 - F.sum((F.col("p") - F.col("y")) ** 2)
-         / F.sum((F.col("y") - F.col("y_mean")) ** 2)).alias("r2"),
+        (1 - F.try_divide(F.sum((F.col("p") - F.col("y")) ** 2),
+                          F.sum((F.col("y") - F.col("y_mean")) ** 2))).alias("r2"),
     )
     best = F.row_number().over(Window.orderBy("rmse", "model")) == 1
     return m.select("model", "rows", "rmse", "mae", "r2", best.alias("best"))

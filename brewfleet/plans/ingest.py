@@ -45,6 +45,10 @@ def ingest_new_files(spark: SparkSession, lake: Lake, listing: DataFrame, lines:
     merged = this_run.filter(F.col("status") == "merged").select("file_name")
     for feed in FEEDS:
         rows = landing.bronze_rows(bound.join(merged, "file_name", "left_semi"), feed, run_date)
+        before = lake.read(f"bronze_{feed}")
+        if before is not None:
+            # A run that stopped before the ledger was written has stored these files already.
+            rows = rows.join(before.select("source_file").distinct(), "source_file", "left_anti").select(rows.columns)
         lake.append(rows, f"bronze_{feed}", partition_by=["ingest_date"])
 
     done = this_run.filter(F.col("status").isin("merged", "empty")).select("file_name")

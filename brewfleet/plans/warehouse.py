@@ -168,9 +168,6 @@ def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) ->
     for name in dimensions.LIST_NAMES:
         report.append((name, int(per_list.get(name, 0)), "ok"))
 
-    # Code lists are small by construction here (stored, counted above), so they
-    # are broadcast into the fact loads.
-    small_members = sum(per_list.values()) <= 1_000_000
     for feed in ("cleaning", "rinse", "info", "product"):
         table = FACT_TABLE[feed]
         try:
@@ -183,7 +180,7 @@ def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) ->
             else:
                 build = {"product": facts.fact_product, "rinse": facts.fact_rinse,
                          "cleaning": facts.fact_cleaning}[feed]
-                rows = build(log, members, existing_fact, broadcast_all=small_members)
+                rows = build(log, members, existing_fact)
             lake.append(rows, table)
             report.append((table, lake.count(table), "ok"))
         except Exception:

@@ -95,7 +95,12 @@ def bound_lines(classified: DataFrame) -> DataFrame:
     data = scan_lines(classified).withColumn("fields", split_fields(F.col("line")))
     with_h = data.join(file_headers(classified), "file_name", "left")
     return with_h.withColumn(
-        "bound", F.col("header").isNotNull() & (F.size("fields") >= F.size("header")))
+        "bound", _usable("header") & (F.size("fields") >= F.size("header")))
+
+
+def _usable(header: str) -> Column:
+    """Whether fields can be bound by a header: it is there and names no column twice."""
+    return F.col(header).isNotNull() & (F.size(F.array_distinct(header)) == F.size(header))
 
 
 def bind_by_header(classified: DataFrame) -> DataFrame:
@@ -113,7 +118,8 @@ def file_outcomes(discovered_routed: DataFrame, ledger: DataFrame, classified: D
         F.count_if(~F.col("is_blank") & ~F.col("is_header")).alias("_data"))
     bound = bound_lines(classified).groupBy("file_name").agg(
         F.count_if("bound").alias("_bound"),
-        F.count_if(F.col("header").isNotNull() & ~F.col("bound")).alias("_short"))
+        F.count_if(_usable("header") & ~F.col("bound")).alias("_short"),
+        F.count_if(~_usable("header")).alias("_unbindable"))
     f = (discovered_routed.select("file_name", "feed")
          .join(done, "file_name", "left")
          .join(per_file, "file_name", "left")
@@ -121,6 +127,7 @@ def file_outcomes(discovered_routed: DataFrame, ledger: DataFrame, classified: D
     status = (F.when(F.col("feed").isNull(), "unrouted")
               .when(F.col("_done").isNotNull(), "processed")
               .when(F.coalesce(F.col("_headers"), F.lit(0)) == 0, "malformed")
+              .when(F.col("_unbindable") > 0, "malformed")
               .when(F.coalesce(F.col("_data"), F.lit(0)) == 0, "empty")
               .otherwise("merged"))
     counted = status.isin("merged", "empty")

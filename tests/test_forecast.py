@@ -156,3 +156,8 @@ def test_split_and_scaling_laws(spark):
             back = scaled.join(split, ["machine_id", "bucket_start"]).select(
                 (features.inverse_min_max(F.col(f"{p}_s"), lo, hi) - F.col(p)).alias("d"))
             assert back.agg(F.max(F.abs("d"))).first()[0] < 1e-9
+
+
+def test_compare_models_on_constant_hours(spark):
+    still = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0)], "actual double, predicted double")
+    assert forecast.compare_models({"still": still}).first()["r2"] is None

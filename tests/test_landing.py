@@ -122,3 +122,26 @@ def test_parse_positional(spark, folder):
     assert b["type_number"] == 5.0
     a = rows[("a-Info_Message_History.dat", 5)]
     assert a["machine_id"] == 2 and a["timestamp"] == dt.datetime(2024, 1, 5, 10, 1) and a["type_number"] is None
+
+
+def test_header_that_names_a_column_twice_is_malformed(spark, folder):
+    # Made up for the test: two empty trailing fields in the header.
+    name = "r-Info_Message_History.dat"
+    listing, lines, ledger = folder
+    more = spark.createDataFrame([(name, 1, HEADER + ";;"), (name, 2, "1;2024-01-05 10:00:00;E-1;E;1;;")], lines.schema)
+    listed = spark.createDataFrame([(name, 90, dt.datetime(2024, 6, 30))], listing.schema)
+    routed = landing.route_feeds(landing.discover_files(listing.unionByName(listed)))
+    classified = landing.classified_lines(lines.unionByName(more), landing.new_files(routed, ledger))
+    status = {r["file_name"]: r["status"] for r in landing.file_outcomes(routed, ledger, classified).collect()}
+    assert status[name] == "malformed" and status["b-Info_Message_History.dat"] == "merged"
+    assert landing.bind_by_header(classified).where(F.col("file_name") == name).count() == 0
+
+
+def test_rerun_after_a_stop_before_the_ledger_appends_nothing(spark, folder, tmp_folder):
+    listing, lines, ledger = folder
+    lake = Lake(spark, tmp_folder)
+    ingest_new_files(spark, lake, listing, lines, ledger, "2024-07-01", "r1").collect()
+    before = lake.read("bronze_info").count()
+    # The same ledger again, as if the first run had stopped before writing its own.
+    ingest_new_files(spark, lake, listing, lines, ledger, "2024-07-02", "r2").collect()
+    assert lake.read("bronze_info").count() == before > 0
