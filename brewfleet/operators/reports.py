@@ -240,3 +240,54 @@ def load_history(runs: DataFrame, jobs: DataFrame, name_pattern: str = "Fleet%",
         status.alias("status"), start.alias("run_start"), secs.cast("int").alias("duration_seconds"),
         "message",
     ).orderBy(F.desc("run_start"), F.desc("run_id"))
+
+
+def error_message_trends(fact_info: DataFrame) -> DataFrame:
+    """Error messages per machine, week and message number, beside the week before.
+
+    Weeks start on Monday.  Facts are summed first; only the sums are joined.
+    """
+    day = F.make_date(F.floor(F.col("date_id") / 10000).cast("int"),
+                      (F.floor(F.col("date_id") / 100) % 100).cast("int"), (F.col("date_id") % 100).cast("int"))
+    weekly = (fact_info.where(F.upper(strip_ws(F.col("typography"))) == "E")
+              .groupBy("machine_id", F.date_sub(day, F.weekday(day)).alias("week_start"), "number")
+              .agg(_n().alias("errors")))
+    before = weekly.select("machine_id", F.date_add("week_start", 7).alias("week_start"), "number",
+                           F.col("errors").alias("_before"))
+    return weekly.join(before, ["machine_id", "week_start", "number"], "left").select(
+        "machine_id", "week_start", "number", "errors", F.coalesce("_before", F.lit(0)).alias("previous_errors"))
+
+
+def cleaning_overdue_alerts(cleaning_log: DataFrame, product_log: DataFrame,
+                            as_of: str = "2024-07-01 00:00:00", threshold_hours: float = 24) -> DataFrame:
+    """Machines whose last cleaning started more than ``threshold_hours`` before ``as_of``.
+
+    A machine with drinks but no cleaning is overdue too.  ``drinks_since`` counts the
+    drinks made after the last cleaning, up to ``as_of``.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    last = (cleaning_log.where(F.col("timestamp_start") <= end).groupBy("machine_id")
+            .agg(F.max("timestamp_start").alias("last_cleaning")))
+    hours = (epoch_seconds(end) - epoch_seconds(F.col("last_cleaning"))) / 3600.0
+    drinks = product_log.where(F.col("timestamp") <= end).select("machine_id", "timestamp").join(
+        last, "machine_id", "left")
+    since = drinks.groupBy("machine_id").agg(F.count_if(
+        F.col("last_cleaning").isNull() | (F.col("timestamp") > F.col("last_cleaning"))).alias("_drinks"))
+    return (last.join(since, "machine_id", "full").withColumn("hours_since", hours)
+            .where(F.col("last_cleaning").isNull() | (F.col("hours_since") > threshold_hours))
+            .select("machine_id", "last_cleaning", "hours_since", F.coalesce("_drinks", F.lit(0)).alias("drinks_since")))
+
+
+def drinks_by_location(product_log: DataFrame, machine_history: DataFrame) -> DataFrame:
+    """Monthly drinks, machines and water by the location where each drink's machine stood at the time."""
+    spans = machine_history.select(F.col("machine_id").alias("_machine"), "effective_from", "effective_to", "location")
+    stood = ((F.col("machine_id") == F.col("_machine")) & (F.col("effective_from") <= F.col("timestamp"))
+             & (F.col("effective_to").isNull() | (F.col("timestamp") < F.col("effective_to"))))
+    placed = product_log.select("machine_id", "timestamp", "water_qnty").join(spans, stood, "left")
+    by_machine = placed.groupBy(
+        F.coalesce("location", F.lit("Unknown")).alias("location"),
+        F.trunc(F.col("timestamp").cast("date"), "month").alias("month"), "machine_id").agg(
+        _n().alias("_drinks"), F.sum("water_qnty").alias("_water"))
+    return by_machine.groupBy("location", "month").agg(
+        F.sum("_drinks").alias("drinks"), _n().alias("machines"),
+        F.coalesce(F.sum("_water"), F.lit(0)).cast("bigint").alias("water_qnty_sum"))

@@ -219,6 +219,23 @@ def maintenance_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.maintenance_patterns(Star(spark, data_dir).log_rows("cleaning"), f"{AS_OF} 00:00:00")
 
 
+def error_message_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly error messages of each machine, to spot recurring faults before a service call."""
+    return reports.error_message_trends(Star(spark, data_dir).fact("info", numbered=False))
+
+
+def cleaning_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines whose last cleaning is too long ago, with the drinks made since."""
+    s = Star(spark, data_dir)
+    return reports.cleaning_overdue_alerts(s.log_rows("cleaning"), s.log_rows("product"), f"{AS_OF} 00:00:00")
+
+
+def drinks_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drinks and water use by location, for supply planning."""
+    s = Star(spark, data_dir)
+    return reports.drinks_by_location(s.log_rows("product"), dimensions.machine_history(s.machine_changes))
+
+
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_metrics(Star(spark, data_dir).log_rows("product"))
 
