@@ -86,30 +86,50 @@ def file_headers(classified: DataFrame) -> DataFrame:
     return h.select("file_name", F.transform(F.split("_h", ";", -1), lambda f: strip_ws(f)).alias("header"))
 
 
-def bound_lines(classified: DataFrame) -> DataFrame:
+def settled_headers(classified: DataFrame) -> DataFrame:
+    """Headers of the files whose lines are all there from the first to the header.
+
+    No line that arrives later can then come before the header, so it is final.
+    """
+    first = classified.filter("is_header").groupBy("file_name").agg(F.min("line_no").alias("_at"))
+    whole = classified.join(first, "file_name").filter(F.col("line_no") <= F.col("_at")).groupBy(
+        "file_name", "_at").agg(F.count(F.lit(1)).alias("_n")).filter("_n = _at").select("file_name")
+    return file_headers(classified).join(whole, "file_name", "left_semi")
+
+
+def bound_lines(classified: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines joined to their file's header, with fields and a 'bound' flag.
 
-    The join is keyed by file name; a file holding most lines is split across
-    tasks by adaptive skew handling rather than funnelled into one.
+    headers: the files' headers where they are known already; by default those
+    among the given lines.  The join is keyed by file name; a file holding most
+    lines is split across tasks by adaptive skew handling rather than funnelled
+    into one.
     """
     data = scan_lines(classified).withColumn("fields", split_fields(F.col("line")))
-    with_h = data.join(file_headers(classified), "file_name", "left")
+    with_h = data.join(file_headers(classified) if headers is None else headers, "file_name", "left")
     return with_h.withColumn(
-        "bound", _usable("header") & (F.size("fields") >= F.size("header")))
+        "bound", usable("header") & (F.size("fields") >= F.size("header")))
 
 
-def _usable(header: str) -> Column:
+def usable(header: str) -> Column:
     """Whether fields can be bound by a header: it is there and names no column twice."""
     return F.col(header).isNotNull() & (F.size(F.array_distinct(header)) == F.size(header))
 
 
-def bind_by_header(classified: DataFrame) -> DataFrame:
+def bind_by_header(classified: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per bound data line: a map from each header name to its raw field."""
-    b = bound_lines(classified).filter("bound")
+    b = bound_lines(classified, headers).filter("bound")
     return b.select("file_name", "line_no", "feed",
                     F.map_from_arrays("header", F.slice("fields", 1, F.size("header"))).alias("fields"))
 
 
+def line_status(has_header: Column, bindable: Column, data_lines: Column) -> Column:
+    """Outcome of a new file by its lines: malformed, empty or merged."""
+    return (F.when(~has_header | ~bindable, "malformed")
+            .when(data_lines == 0, "empty")
+            .otherwise("merged"))
+
+
 def file_outcomes(discovered_routed: DataFrame, ledger: DataFrame, classified: DataFrame) -> DataFrame:
     """Status per discovered file: unrouted, processed, malformed, empty or merged."""
     done = ledger.select("file_name").distinct().withColumn("_done", F.lit(True))
@@ -118,18 +138,17 @@ def file_outcomes(discovered_routed: DataFrame, ledger: DataFrame, classified: D
         F.count_if(~F.col("is_blank") & ~F.col("is_header")).alias("_data"))
     bound = bound_lines(classified).groupBy("file_name").agg(
         F.count_if("bound").alias("_bound"),
-        F.count_if(_usable("header") & ~F.col("bound")).alias("_short"),
-        F.count_if(~_usable("header")).alias("_unbindable"))
+        F.count_if(usable("header") & ~F.col("bound")).alias("_short"),
+        F.count_if(~usable("header")).alias("_unbindable"))
     f = (discovered_routed.select("file_name", "feed")
          .join(done, "file_name", "left")
          .join(per_file, "file_name", "left")
          .join(bound, "file_name", "left"))
     status = (F.when(F.col("feed").isNull(), "unrouted")
               .when(F.col("_done").isNotNull(), "processed")
-              .when(F.coalesce(F.col("_headers"), F.lit(0)) == 0, "malformed")
-              .when(F.col("_unbindable") > 0, "malformed")
-              .when(F.coalesce(F.col("_data"), F.lit(0)) == 0, "empty")
-              .otherwise("merged"))
+              .otherwise(line_status(F.coalesce(F.col("_headers"), F.lit(0)) > 0,
+                                     F.coalesce(F.col("_unbindable"), F.lit(0)) == 0,
+                                     F.coalesce(F.col("_data"), F.lit(0)))))
     counted = status.isin("merged", "empty")
     return f.select(
         "file_name", "feed", status.alias("status"),
