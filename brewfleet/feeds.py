@@ -96,9 +96,8 @@ class Rule:
             return F.when(filled & ~is_bool & d.isNull(), F.lit("bad_number")).when(
                 filled & ~is_bool & V.truncated_int(c, d=d).isNull(), F.lit("out_of_range"))
         if k == "strict":
-            v = F.when(c.rlike(V.INTEGER_RE), c.try_cast("decimal(38,0)"))
             return F.when(filled & ~c.rlike(V.INTEGER_RE), F.lit("bad_number")).when(
-                filled & ~v.between(self.lo, self.hi), F.lit("out_of_range"))
+                filled & V.strict_int(c, self.lo, self.hi).isNull(), F.lit("out_of_range"))
         # 'ranged' and 'sentinel' both parse a truncated 32-bit number first.
         t = V.truncated_int(c, d=d)
         bad = F.when(filled & d.isNull(), F.lit("bad_number"))

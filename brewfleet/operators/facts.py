@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewfleet.functions.values import INTEGER_RE, calendar_date_id, minute_index, minute_of_day
-from brewfleet.operators.dimensions import CodeBinding, bindings_for
+from brewfleet.operators.dimensions import bindings_for
 
 PRODUCT_MEASURES = [
     "press_before", "press_after", "press_final", "grind_time", "ext_time", "water_qnty",
@@ -35,10 +35,24 @@ FACT_ID = {"product": "production_id", "rinse": "rinse_id", "cleaning": "cleanin
            "info": "info_id"}
 
 
+def _decimal(c: str) -> Column:
+    return F.round(F.col(c).cast("double"), 2).try_cast("decimal(10,2)")
+
+
 def measure(c: str) -> Column:
-    """decimal(10,2) rounded half-up; NULL (or beyond the type) as 0.00."""
-    return F.coalesce(F.round(F.col(c).cast("double"), 2).try_cast("decimal(10,2)"),
-                      F.lit(0).cast("decimal(10,2)")).alias(c)
+    """decimal(10,2) rounded half-up; NULL as 0.00, and so is a reading beyond the
+    type, which ``oversized_readings`` lists."""
+    return F.coalesce(_decimal(c), F.lit(0).cast("decimal(10,2)")).alias(c)
+
+
+def oversized_readings(feed: str, log: DataFrame) -> DataFrame:
+    """Readings too large for a fact's decimal(10,2), one row per log row and column."""
+    columns = {"product": PRODUCT_MEASURES, "rinse": RINSE_MEASURES, "cleaning": CLEANING_DECIMALS}[feed]
+    found = F.filter(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(_decimal(c).isNull(), F.col(c).cast("double")).alias("value")) for c in columns]),
+        lambda r: r["value"].isNotNull())
+    return log.select(F.lit(feed).alias("feed"), "record_hash", F.inline(found))
 
 
 def resolve_codes(df: DataFrame, feed: str, members: DataFrame) -> DataFrame:
@@ -150,7 +164,3 @@ def fact_info(log: DataFrame, existing: DataFrame | None = None) -> DataFrame:
         "typography",
         F.col("type_number").cast("string").alias("type_number"),
     )
-
-
-def binding(feed: str, column: str) -> CodeBinding:
-    return next(b for b in bindings_for(feed) if b.column == column)

@@ -271,6 +271,19 @@ def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:
     return m.select("model", "rows", "rmse", "mae", "r2", best.alias("best"))
 
 
+def errors_by_machine(predictions: dict[str, DataFrame]) -> DataFrame:
+    """RMSE and MAE of each model on each machine's test rows."""
+    out = None
+    for name, df in predictions.items():
+        error = F.col("predicted") - F.col("actual")
+        m = df.groupBy("machine_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae")).select(
+            "machine_id", F.lit(name).alias("model"), "rows", "rmse", "mae")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
 # One model per target ------------------------------------------------------------
 
 TARGETS = {"products": "product_count", "cleanings": "cleaning_count", "rinses": "rinse_count"}
@@ -358,3 +371,67 @@ def publish(forecasts: DataFrame) -> DataFrame:
         F.col("cleanings").alias("predicted_cleanings"),
         F.col("rinses").alias("predicted_rinses"),
         F.to_json(payload, {"ignoreNullFields": "false"}).alias("json"))
+
+
+# The next five minutes -----------------------------------------------------------
+
+SHORT_TARGETS = {"products": "product_count", "water": "water_qnty_sum"}
+SHORT_LAGS = (1, 2, 3)
+
+
+def five_minute_lags(buckets: DataFrame) -> DataFrame:
+    """Values and three lags of every bucket that any drink reaches, up to the one after the last.
+
+    Each bucket with drinks adds its values to itself and to the three that
+    follow, so the long quiet stretches of a machine's series are never built.
+    """
+    cols = list(SHORT_TARGETS.values())
+    reach = buckets.select("machine_id", "bucket_start", *cols,
+                           F.explode(F.array(*[F.lit(k) for k in (0, *SHORT_LAGS)])).alias("_k"))
+    at = F.timestamp_add("MINUTE", F.col("_k") * 5, F.col("bucket_start")).cast("timestamp_ntz")
+    names = [(c, k, f"{c}_lag{k}" if k else c) for c in cols for k in (0, *SHORT_LAGS)]
+    lags = reach.groupBy("machine_id", at.alias("bucket_start")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("_k") == k, F.col(c))), F.lit(0)).cast("double").alias(n)
+          for c, k, n in names])
+    last = buckets.groupBy("machine_id").agg(F.max("bucket_start").alias("_last"))
+    after = F.timestamp_diff("MINUTE", F.col("_last"), F.col("bucket_start"))
+    return lags.join(last, "machine_id").where(after <= 5).select(
+        "machine_id", "bucket_start", *[n for _, _, n in names], (after == 5).alias("is_next"))
+
+
+def five_minute_training(buckets: DataFrame, lags: DataFrame) -> DataFrame:
+    """The past rows of ``lags``, and one row that stands for all quiet buckets by its weight."""
+    past = lags.where(~F.col("is_next")).drop("is_next", "machine_id", "bucket_start")
+    span = buckets.groupBy("machine_id").agg(F.min("bucket_start").alias("_a"), F.max("bucket_start").alias("_b"))
+    quiet = span.agg(F.sum(F.timestamp_diff("MINUTE", F.col("_a"), F.col("_b")) / 5 + 1).alias("n")).unionByName(
+        past.agg((-F.count(F.lit(1))).cast("double").alias("n"))).agg(F.sum("n").alias("weight"))
+    zeros = quiet.select(*[F.lit(0.0).alias(c) for c in past.columns], "weight")
+    return past.withColumn("weight", F.lit(1.0)).unionByName(zeros.where("weight > 0"))
+
+
+def train_five_minute_models(training: DataFrame, model_dir: str) -> dict[str, str]:
+    """Fit and store one least-squares model per target; returns their paths."""
+    paths = {}
+    for name, col in SHORT_TARGETS.items():
+        model = Pipeline(stages=[
+            _assembler([f"{col}_lag{k}" for k in SHORT_LAGS]),
+            LinearRegression(featuresCol="features", labelCol=col, weightCol="weight", solver="normal")]).fit(training)
+        paths[name] = f"{model_dir}/{name}"
+        model.write().overwrite().save(paths[name])
+    return paths
+
+
+def score_five_minutes(lags: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Reload the stored models and forecast each row, never below 0."""
+    for name, path in paths.items():
+        lags = PipelineModel.load(path).transform(lags).withColumn(
+            f"predicted_{name}", F.greatest(F.col("prediction"), F.lit(0.0))).drop("features", "prediction")
+    return lags
+
+
+def publish_five_minutes(scored: DataFrame) -> DataFrame:
+    """Each machine's forecast of its next bucket, and the same as JSON."""
+    payload = F.struct("machine_id", F.date_format("bucket_start", "yyyy-MM-dd HH:mm:ss").alias("bucket_start"),
+                       *[F.col(f"predicted_{t}").alias(t) for t in SHORT_TARGETS])
+    return scored.where("is_next").select(
+        "machine_id", "bucket_start", *[f"predicted_{t}" for t in SHORT_TARGETS], F.to_json(payload).alias("json"))

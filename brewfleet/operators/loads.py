@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewfleet.feeds import FEEDS
+from brewfleet.functions.values import raw_record, record_hash
 
 # Natural keys of the keyed logs.
 LOG_KEYS: dict[str, list[str]] = {
@@ -52,6 +53,23 @@ def quarantined(feed: str, silver: DataFrame) -> DataFrame:
     return silver.filter(~_timestamps_present(feed))
 
 
+def refused_records(feed: str, silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Refused silver rows with the name of the missing time and the raw record text.
+
+    Only the few refused hashes are looked up in bronze.
+    """
+    spec = FEEDS[feed]
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.time_columns])
+    refused = quarantined(feed, silver).select(
+        F.lit(feed).alias("feed"), "record_hash", "machine_id", "source_file", missing.alias("missing"))
+    raw = bronze.select(record_hash(list(spec.raw_columns)).alias("record_hash"),
+                        raw_record(list(spec.raw_columns)).alias("raw"))
+    texts = raw.join(refused.select("record_hash"), "record_hash", "left_semi").groupBy("record_hash").agg(
+        F.min("raw").alias("raw"))
+    return refused.join(texts, "record_hash").select(
+        "feed", "record_hash", "machine_id", "source_file", "missing", "raw")
+
+
 def null_safe_anti(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of df whose key (NULL equal to NULL) is not in existing."""
     ex = existing.select(*[F.col(k).alias(f"_ex_{k}") for k in keys])
@@ -120,10 +138,20 @@ def load_keyed_log(feed: str, silver: DataFrame, existing: DataFrame | None = No
     return assign_ids(rows, "record_hash", max_id(existing)).select(*log_columns(feed))
 
 
-def reload_rinse_log(silver: DataFrame) -> DataFrame:
-    """The whole rinse log rebuilt from all silver rinse rows with a timestamp."""
+def reload_rinse_log(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The whole rinse log rebuilt from all silver rinse rows with a timestamp.
+
+    existing: the log before the reload.  Records it holds keep their ids, which
+    facts loaded earlier refer to; new ones are numbered above them.
+    """
     rows = loadable("rinse", silver).select(*FEEDS["rinse"].silver_columns, "record_hash")
-    return assign_ids(rows, "record_hash", 0).select(*log_columns("rinse"))
+    columns = log_columns("rinse")
+    if existing is None:
+        return assign_ids(rows, "record_hash", 0).select(*columns)
+    kept = rows.join(existing.select("record_hash", "log_id"), "record_hash")
+    new = rows.join(existing.select("record_hash"), "record_hash", "left_anti")
+    return kept.select(*columns).unionByName(
+        assign_ids(new, "record_hash", max_id(existing)).select(*columns))
 
 
 def silver_machine_ids(silvers: list[DataFrame]) -> DataFrame:

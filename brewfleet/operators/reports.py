@@ -291,3 +291,21 @@ def drinks_by_location(product_log: DataFrame, machine_history: DataFrame) -> Da
     return by_machine.groupBy("location", "month").agg(
         F.sum("_drinks").alias("drinks"), _n().alias("machines"),
         F.coalesce(F.sum("_water"), F.lit(0)).cast("bigint").alias("water_qnty_sum"))
+
+
+def telemetry_gaps(events: DataFrame, as_of: str = "2024-07-01 00:00:00", threshold_hours: float = 24) -> DataFrame:
+    """Periods of more than ``threshold_hours`` in which a machine sent nothing, up to ``as_of``.
+
+    events: machine_id and timestamp of every event on any feed.  Events are first
+    reduced to the earliest and latest of each machine and threshold-long slot, as no
+    longer silence fits inside a slot; the window then runs over slots, not events.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    slot = F.floor(epoch_seconds(F.col("timestamp")) / F.lit(threshold_hours * 3600.0))
+    slots = events.where(F.col("timestamp") <= end).groupBy("machine_id", slot.alias("_slot")).agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("silent_from"))
+    silences = slots.withColumn(
+        "silent_to", F.lead("_first").over(Window.partitionBy("machine_id").orderBy("_slot")))
+    hours = (epoch_seconds(F.coalesce("silent_to", end)) - epoch_seconds(F.col("silent_from"))) / 3600.0
+    return silences.select("machine_id", "silent_from", "silent_to", hours.alias("silent_hours")).where(
+        F.col("silent_hours") > threshold_hours)

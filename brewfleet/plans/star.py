@@ -117,7 +117,3 @@ class Star:
 
     def dim_time(self) -> DataFrame:
         return self._once("dim_time", lambda: dimensions.dim_time(self.spark))
-
-
-def count_by(df: DataFrame, *cols: str, name: str = "n") -> DataFrame:
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))

@@ -1,14 +1,16 @@
 """The stored flow: silver -> operational logs -> star schema, with reports.
 
 Tables live as Parquet folders under one lake folder.  Logs and facts are
-append-only behind anti-joins, so a rerun adds nothing; the rinse log is
-replaced as a whole; small dimensions that can change (calendar, code lists)
-are written as a new version folder and read from the latest version, which
-avoids overwriting a table while reading it.
+append-only behind anti-joins, so a rerun adds nothing.  Tables that are
+replaced as a whole (the rinse log, the calendar, the code lists) are written
+as a new version folder and read from the latest version, which avoids
+overwriting a table while reading it.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,15 @@ from brewfleet.feeds import FEEDS
 from brewfleet.operators import dimensions, facts, loads
 from brewfleet.sources.tables import exists, has_data
 
+log = logging.getLogger(__name__)
+
 LOG_TABLE = {"cleaning": "cleaning_logs", "rinse": "rinse_logs", "product": "product_logs",
              "info": "info_logs"}
 FACT_TABLE = {f: f"fact_{f}" for f in FEEDS}
 
 
 def _error_text(e: Exception) -> str:
-    first = str(e).splitlines()[0] if str(e) else ""
-    return f"{type(e).__name__}: {first}"[:500]
+    return f"{type(e).__name__}: {e}"
 
 
 class Lake:
@@ -40,17 +43,34 @@ class Lake:
         return exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame | None:
-        """The stored table, or None while it holds no rows."""
+        """The stored table (its latest version, if it has any), or None while it has no files."""
+        latest = self.read_latest(name)
+        if latest is not None:
+            return latest
         return self.spark.read.parquet(self.path(name)) if has_data(self.spark, self.path(name)) else None
 
+    def is_empty(self, name: str) -> bool:
+        """Whether the table is missing or was created without rows."""
+        df = self.read(name)
+        return df is None or df.isEmpty()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Append df to a table and return all its rows as stored."""
+        self.append(df, name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def replace(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+    def store_new(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Append the rows whose keys the table lacks; return all its rows as stored."""
+        before = self.read(name)
+        if before is not None:
+            df = df.join(before.select(*keys), keys, "left_anti").select(df.columns)
+        return self.store(df, name)
 
     # Versioned tables: each write goes to a new folder; readers take the latest.
     def _versions(self, name: str) -> list[str]:
@@ -71,14 +91,14 @@ class Lake:
         n = int(v[-1][2:]) + 1 if v else 1
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/_v{n:06d}")
 
-    def count(self, name: str, versioned: bool = False) -> int:
-        df = self.read_latest(name) if versioned else self.read(name)
+    def count(self, name: str) -> int:
+        df = self.read(name)
         return 0 if df is None else df.count()
 
 
 def ensure_machine_names(lake: Lake, machine_changes: DataFrame) -> DataFrame:
     """The machine-names table, seeded from the master data the first time."""
-    if not lake.has("machine_names"):
+    if lake.is_empty("machine_names"):
         lake.append(loads.latest_machine_names(machine_changes), "machine_names")
     return lake.read("machine_names")
 
@@ -107,9 +127,11 @@ def import_operational_logs(spark: SparkSession, lake: Lake, silvers: dict[str,
         try:
             silver = silvers[feed]
             read_n = silver.count()
-            quarantined = loads.quarantined(feed, silver).count()
+            refused = loads.quarantined(feed, silver)
+            quarantined = refused.count()
+            lake.store_new(refused, f"quarantine_{feed}", ["record_hash"])
             if feed == "rinse":
-                lake.replace(loads.reload_rinse_log(silver), table)
+                lake.write_version(loads.reload_rinse_log(silver, lake.read(table)), table)
                 inserted = lake.count(table)
             else:
                 existing = lake.read(table)
@@ -151,9 +173,9 @@ def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) ->
 
     dates = dimensions.event_dates(present) if present else None
     lake.write_version(dimensions.dim_date(dates, spark), "dim_date")
-    report.append(("dim_date", lake.count("dim_date", versioned=True), "ok"))
+    report.append(("dim_date", lake.count("dim_date"), "ok"))
 
-    if not lake.has("dim_time"):
+    if lake.is_empty("dim_time"):
         lake.append(dimensions.dim_time(spark), "dim_time")
     report.append(("dim_time", lake.count("dim_time"), "ok"))
 
@@ -171,22 +193,21 @@ def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) ->
     for feed in ("cleaning", "rinse", "info", "product"):
         table = FACT_TABLE[feed]
         try:
-            log = logs[feed]
-            if log is None:
+            rows = logs[feed]
+            if rows is None:
                 raise ValueError(f"{LOG_TABLE[feed]} is missing")
             existing_fact = lake.read(table)
             if feed == "info":
-                rows = facts.fact_info(log, existing_fact)
+                new = facts.fact_info(rows, existing_fact)
             else:
                 build = {"product": facts.fact_product, "rinse": facts.fact_rinse,
                          "cleaning": facts.fact_cleaning}[feed]
-                rows = build(log, members, existing_fact)
-            lake.append(rows, table)
+                new = build(rows, members, existing_fact)
+                lake.store_new(facts.oversized_readings(feed, rows), "oversized_readings",
+                               ["feed", "record_hash", "column_name"])
+            lake.append(new, table)
             report.append((table, lake.count(table), "ok"))
-        except Exception:
+        except Exception:  # reported, and the other facts still load
+            log.exception("%s was not loaded", table)
             report.append((table, lake.count(table), "failed"))
     return report
-
-
-def members_of(lake: Lake) -> DataFrame:
-    return lake.read_latest("dim_code")

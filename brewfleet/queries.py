@@ -16,7 +16,7 @@ from brewfleet.feeds import FEEDS
 from brewfleet.operators import cleanse, dimensions, features, forecast, integrity, loads, quality, reports
 from brewfleet.plans.forecasting import FeatureRun
 from brewfleet.plans.star import ALL_FEEDS, Star
-from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, REPORT_SCHEMA, Lake
+from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, REPORT_SCHEMA, Lake, ensure_machine_names
 from brewfleet.plans.warehouse import import_operational_logs as import_logs
 from brewfleet.plans.warehouse import refresh_warehouse as refresh
 from brewfleet.sources import landing, sinks
@@ -26,6 +26,7 @@ from brewfleet.sources.tables import new_run_dir
 CUTOFF = "2024-06-15"
 AS_OF = "2024-07-01"
 RUN_DATE = "2024-07-01"
+MODELS = ("linear", "tree", "forest", "mlp", "last_value")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -61,9 +62,10 @@ def silver_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw value cleansing rejected, with the reason, across the four feeds."""
+    """Every raw value cleansing rejected, with the reason, stored across the four feeds."""
     s = Star(spark, data_dir)
-    return _union([cleanse.value_warnings(FEEDS[f], s.bronze(f)) for f in ALL_FEEDS])
+    found = _union([cleanse.value_warnings(FEEDS[f], s.bronze(f)) for f in ALL_FEEDS])
+    return Lake(spark, new_run_dir(spark, "value_warnings")).store(found, "value_warnings")
 
 
 def profile_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,23 +96,48 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # Operational loads -------------------------------------------------------
 
 def register_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).registered()
+    """Add the machines seen in the feeds and unknown so far to the machine names."""
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, "register_machines"))
+    ensure_machine_names(lake, s.machine_changes)
+    names = lake.store(s.registered(), "machine_names")
+    return names.join(s.machine_changes.select("machine_id"), "machine_id", "left_anti")
+
+
+def _load_log(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Store one feed's silver, its log and the rows the log refuses; return the log."""
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, f"load_{feed}"))
+    silver = lake.store(s.silver(feed), f"silver_{feed}")
+    lake.store_new(loads.quarantined(feed, silver), f"quarantine_{feed}", ["record_hash"])
+    if feed == "rinse":
+        lake.write_version(loads.reload_rinse_log(silver, lake.read(LOG_TABLE[feed])), LOG_TABLE[feed])
+        return lake.read(LOG_TABLE[feed])
+    return lake.store(loads.load_keyed_log(feed, silver, lake.read(LOG_TABLE[feed])), LOG_TABLE[feed])
 
 
 def load_product_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).log("product")
+    return _load_log(spark, data_dir, "product")
 
 
 def load_cleaning_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).log("cleaning")
+    return _load_log(spark, data_dir, "cleaning")
 
 
 def load_info_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).log("info")
+    return _load_log(spark, data_dir, "info")
 
 
 def reload_rinse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).log("rinse")
+    return _load_log(spark, data_dir, "rinse")
+
+
+def quarantined_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed rows the logs refuse for a missing time, stored with their raw text for repair."""
+    s = Star(spark, data_dir)
+    refused = _union([loads.refused_records(f, s.silver(f), s.bronze(f)) for f in ALL_FEEDS])
+    lake = Lake(spark, new_run_dir(spark, "quarantined_log_rows"))
+    return lake.store_new(refused, "refused_records", ["feed", "record_hash"])
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +257,15 @@ def cleaning_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cleaning_overdue_alerts(s.log_rows("cleaning"), s.log_rows("product"), f"{AS_OF} 00:00:00")
 
 
+def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a machine sent nothing on any feed for more than a day."""
+    s = Star(spark, data_dir)
+    # Repeated records have equal times, so the raw deliveries serve as they are.
+    events = [loads.loadable(f, cleanse.typed_rows(FEEDS[f], s.bronze(f))).select(
+        "machine_id", F.col(FEEDS[f].event_time).alias("timestamp")) for f in ALL_FEEDS]
+    return reports.telemetry_gaps(_union(events), f"{AS_OF} 00:00:00")
+
+
 def drinks_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly drinks and water use by location, for supply planning."""
     s = Star(spark, data_dir)
@@ -336,7 +372,8 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("header").isNotNull() & ~F.col("bound")).select(
         "feed", F.col("file_name").alias("source"), "line_no", F.col("line").alias("raw"),
         F.lit("short_line").alias("reason"))
-    return _union(bronze + [short])
+    lake = Lake(spark, new_run_dir(spark, "rejected_rows"))
+    return lake.store(_union(bronze + [short]), "rejected_rows")
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,8 +536,24 @@ def forecast_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeatureRun(spark, data_dir, "compare_models")
-    return forecast.compare_models(
-        {m: run.predictions(m) for m in ("linear", "tree", "forest", "mlp", "last_value")})
+    return forecast.compare_models({m: run.predictions(m) for m in MODELS})
+
+
+def forecast_accuracy_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of every model on each machine, which the fleet average would hide."""
+    run = FeatureRun(spark, data_dir, "forecast_accuracy")
+    return forecast.errors_by_machine({m: run.predictions(m) for m in MODELS})
+
+
+def forecast_5min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drinks and water of each machine's next five minutes, as a table and as JSON files."""
+    lake = Lake(spark, new_run_dir(spark, "forecast_5min"))
+    buckets = lake.store(features.buckets_5min(Star(spark, data_dir).log_rows("product")), "buckets")
+    lags = lake.store(forecast.five_minute_lags(buckets), "lags")
+    models = forecast.train_five_minute_models(forecast.five_minute_training(buckets, lags), lake.path("models"))
+    out = lake.store(forecast.publish_five_minutes(forecast.score_five_minutes(lags, models)), "forecasts")
+    out.select("json").write.text(lake.path("forecasts_json"))
+    return out
 
 
 def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,6 @@ from brewfleet.operators.loads import assign_ids
 from brewfleet.sources.tables import exists
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def write_snapshot(df: DataFrame, path: str, snapshot_date: str) -> None:
     """Store df as the snapshot of one day, replacing an earlier one of that day."""
     (df.withColumn("snapshot_date", F.to_date(F.lit(snapshot_date)))

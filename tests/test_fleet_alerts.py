@@ -36,3 +36,10 @@ def test_drinks_by_location(spark):
     rows = {tuple(r) for r in reports.drinks_by_location(drinks, history).collect()}
     jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     assert rows == {("Hall", jan, 1, 1, 100), ("Lab", jan, 1, 1, 50), ("Lab", feb, 1, 1, 0), ("Unknown", jan, 2, 2, 8)}
+
+
+def test_telemetry_gaps(spark):
+    events = spark.createDataFrame([(1, at(1)), (1, at(1, 23)), (1, at(2, 23)), (1, at(4)), (1, at(30)), (2, at(9, 12))],
+                                   "machine_id int, timestamp timestamp_ntz")
+    rows = {tuple(r) for r in reports.telemetry_gaps(events, "2024-01-10 00:00:00").collect()}
+    assert rows == {(1, at(2, 23), at(4), 25.0), (1, at(4), None, 144.0)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,3 +162,25 @@ def test_split_and_scaling_laws(spark):
 def test_compare_models_on_constant_hours(spark):
     still = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0)], "actual double, predicted double")
     assert forecast.compare_models({"still": still}).first()["r2"] is None
+
+
+def test_five_minute_lags_stand_for_the_whole_series(spark):
+    t0 = dt.datetime(2024, 1, 5, 10)
+    # Made-up drinks: (machine, bucket number, count, water).
+    drinks = [(1, 0, 2, 200), (1, 1, 1, 50), (1, 9, 4, 400), (2, 3, 1, 10)]
+    buckets = spark.createDataFrame([(m, t0 + dt.timedelta(minutes=5 * b), n, w) for m, b, n, w in drinks],
+                                    "machine_id int, bucket_start timestamp_ntz, product_count long, water_qnty_sum long")
+    lags = forecast.five_minute_lags(buckets)
+    count = {(m, b): n for m, b, n, _ in drinks}
+    expected = Counter()
+    for m, first, last in ((1, 0, 9), (2, 3, 3)):
+        for b in range(first, last + 1):
+            expected[tuple(float(count.get((m, b - k), 0)) for k in range(4))] += 1
+    got = Counter()
+    cols = ["product_count", *[f"product_count_lag{k}" for k in (1, 2, 3)]]
+    for r in forecast.five_minute_training(buckets, lags).collect():
+        got[tuple(r[c] for c in cols)] += int(r["weight"])
+    assert got == expected
+    following = {r["machine_id"]: r for r in lags.where("is_next").collect()}
+    assert following[1]["bucket_start"] == t0 + dt.timedelta(minutes=50)
+    assert [following[1][f"water_qnty_sum_lag{k}"] for k in (1, 2, 3)] == [400.0, 0.0, 0.0]

@@ -4,6 +4,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from brewfleet.feeds import FEEDS
@@ -80,3 +82,10 @@ def test_register_machines_law(spark):
     new = loads.register_machines([s], known)
     assert [(r["machine_id"], r["name"]) for r in new.collect()] == [(6, "Machine 6")]
     assert loads.register_machines([s], known.unionByName(new.select("machine_id"))).count() == 0
+
+
+def test_refused_records_carry_their_raw_text(spark):
+    rows = bronze(spark, "product", [product(ts="bad"), product(ts="bad"), product()])
+    got = loads.refused_records("product", cleanse.silver(FEEDS["product"], rows), rows).collect()
+    assert len(got) == 1 and got[0]["missing"] == "timestamp" and got[0]["raw"].startswith("7;bad;")
+    assert got[0]["record_hash"] == hashlib.md5(got[0]["raw"].encode()).hexdigest()

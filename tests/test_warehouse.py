@@ -7,10 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from brewfleet.operators import integrity
+from brewfleet.feeds import FEEDS
+from brewfleet.operators import cleanse, integrity
 from brewfleet.plans.audit import audited_loads
+from brewfleet.plans.schemas import declared_schemas
 from brewfleet.plans.star import ALL_FEEDS, Star
 from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, Lake, import_operational_logs, refresh_warehouse
+from brewfleet.sources import sinks
+from builders import bronze, product, seeds
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +92,26 @@ def test_audited_loads_add_up_to_one_full_load(spark, data_root, tmp_folder):
     assert rows[(2, "rinse_logs")]["rows_inserted"] == once["rinse_logs"][2]
     assert rows[(1, "product_logs")]["machines_added"] + rows[(2, "product_logs")]["machines_added"] \
         == once["machine_names"][2]
+
+
+def test_growing_loads_into_created_tables(spark, data_root, tmp_folder):
+    """Tables created empty load as missing ones do, and rinse facts keep the ids of their log rows."""
+    # Made-up telemetry: two loads, the second with more rinses, an undated drink and a huge reading.
+    lake = Lake(spark, tmp_folder + "/lake")
+    sinks.ensure_tables(spark, lake.root, declared_schemas(spark, os.path.join(data_root, "sf0.001")))
+    changes = spark.createDataFrame([(7, "Lobby", "2024-01-01")], "machine_id int, machine_name string, changed_at string")
+    rinses = [{"machine_id": "7", "timestamp": f"2024-01-05 10:{m:02d}:00"} for m in range(12)]
+    drinks = [product(), product(machine="8", ts="bad"), product(ts="2024-01-06 10:00:00", press_final="123456789012")]
+    for n_rinses, n_drinks in ((4, 1), (12, 3)):
+        silvers = {f: cleanse.silver(FEEDS[f], bronze(spark, f, rows)) for f, rows in (
+            ("product", drinks[:n_drinks]), ("rinse", rinses[:n_rinses]), ("cleaning", []), ("info", []))}
+        imported = {r[0]: r for r in import_operational_logs(spark, lake, silvers, changes)}
+        counts = {r[0]: r for r in refresh_warehouse(spark, lake, seeds(spark))}
+        assert all(r[4] is None for r in imported.values()) and all(r[2] == "ok" for r in counts.values())
+        log = {r["record_hash"]: r["log_id"] for r in lake.read("rinse_logs").collect()}
+        fact = {r["record_hash"]: r["rinse_id"] for r in lake.read("fact_rinse").collect()}
+        assert fact == log and len(set(log.values())) == n_rinses
+    assert counts["dim_time"][1] == 1440
+    assert {(r["machine_id"], r["name"]) for r in lake.read("machine_names").collect()} == {(7, "Lobby"), (8, "Machine 8")}
+    assert [r["machine_id"] for r in lake.read("quarantine_product").collect()] == [8]
+    assert [(r["column_name"], r["value"]) for r in lake.read("oversized_readings").collect()] == [("press_final", 123456789012.0)]
