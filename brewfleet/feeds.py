@@ -133,10 +133,7 @@ class FeedSpec:
 
     def machine_from_text(self, t: Column) -> Column:
         """The machine id from its prepared text, NULL when the row must be dropped."""
-        if self.machine_mode == "bool_or_number":
-            v = V.boolean_or_int(t)
-        else:
-            v = V.strict_int(t)
+        v = (V.small_number(t) if self.machine_mode == "bool_or_number" else V.small_int(t)).cast("int")
         return F.when(v.between(self.machine_lo, self.machine_hi), v)
 
     def machine_id(self) -> Column:

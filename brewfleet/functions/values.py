@@ -70,6 +70,21 @@ def strict_int(c: Column, lo: int = INT_MIN, hi: int = INT_MAX) -> Column:
     return F.when(v.between(lo, hi), v.cast("int"))
 
 
+def small_number(c: Column) -> Column:
+    """A number truncated toward zero, or 'true'/'false' as 1/0, if it fits a smallint; else NULL.
+
+    Reads the text once.  A filter on the result is copied below other steps by the
+    optimizer together with all that the text is made of, so every further use would cost.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.lower(c), "^true$", "1"), "^false$", "0")
+    return F.regexp_extract(text, NUMBER_RE, 0).try_cast("double").try_cast("smallint")
+
+
+def small_int(c: Column) -> Column:
+    """Integer text that fits a smallint, else NULL; reads the text once, as ``small_number`` does."""
+    return F.regexp_extract(c, INTEGER_RE, 0).try_cast("smallint")
+
+
 def rounded_2(c: Column, d: Column | None = None) -> Column:
     """The number rounded half-even to two places on its exact decimal value.
 

@@ -1,9 +1,10 @@
 """Bronze to silver: typing, machine filter, content hashing and deduplication.
 
 All four feeds go through the same code path driven by their ``FeedSpec``.
-Deduplication is a hash aggregation on ``record_hash`` with map-side partial
-aggregation, so even a record replayed millions of times reaches its reducer
-as one partial row per map task.
+Copies of a record are merged by ``record_hash`` before anything is parsed, with
+map-side partial aggregation: a record replayed millions of times reaches its
+reducer as one row per map task, and typing runs once per record on the
+shuffled rows, however few files the raw table has.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def staged(spec: FeedSpec, bronze: DataFrame, keep_rejected: bool = False) -> Da
         *[spec.clean(F.col(c)).alias(f"_c_{c}") for c in raw if c != "machine_id"],
         "source_file",
         "ingest_date",
-        V.record_hash(raw).alias("record_hash"),
+        F.col("record_hash") if "record_hash" in bronze.columns else V.record_hash(raw).alias("record_hash"),
     )
     s1 = s0.select(spec.machine_from_text(F.col("_m")).alias("machine_id"), "*").drop("_m")
     if not keep_rejected:
@@ -37,54 +38,53 @@ def staged(spec: FeedSpec, bronze: DataFrame, keep_rejected: bool = False) -> Da
     return s1.select("*", *helpers)
 
 
-def typed_from_staged(spec: FeedSpec, rows: DataFrame) -> DataFrame:
-    """Typed silver columns from staged rows (see ``staged``)."""
+def typed_rows(spec: FeedSpec, bronze: DataFrame) -> DataFrame:
+    """Bronze rows that pass the machine rule, typed, with their record_hash.
+
+    Keeps ``source_file`` and ``ingest_date``; no deduplication.
+    """
     cols: list[Column] = [F.col("machine_id")]
     for r in spec.rules:
         cols.extend(r.typed())
-    return rows.select(*cols, "source_file", "ingest_date", "record_hash")
+    return staged(spec, bronze).select(*cols, "source_file", "ingest_date", "record_hash")
 
 
-def typed_rows(spec: FeedSpec, bronze: DataFrame) -> DataFrame:
-    """Bronze rows that pass the machine rule, typed, with their record_hash.
+def distinct_values(spec: FeedSpec, bronze: DataFrame, columns: list[str]) -> DataFrame:
+    """Typed rows with every distinct value of the machine id and some columns; the rest is NULL.
 
-    Keeps ``source_file`` and ``ingest_date``; no deduplication yet.
+    Enough for code lists, dates and machine names: only these columns are read, and
+    each raw value is parsed once.
     """
-    return typed_from_staged(spec, staged(spec, bronze))
+    found = bronze.select("machine_id", *columns).distinct()
+    return typed_rows(spec, found.select("*", *[
+        F.lit(None).cast(bronze.schema[c].dataType).alias(c) for c in bronze.columns if c not in found.columns]))
 
 
-def dedupe_records(spec: FeedSpec, rows: DataFrame) -> DataFrame:
-    """One row per record_hash; the least source_file (and its ingest_date) wins.
+def distinct_records(spec: FeedSpec, bronze: DataFrame) -> DataFrame:
+    """One raw row per record_hash; the least source_file (and its ingest_date) wins.
 
-    Equal hashes mean equal raw values, so every other column is the same across
+    Equal hashes mean equal raw values, so every raw column is the same across
     copies and ``any_value`` is exact.
     """
-    values = [F.any_value(c).alias(c) for c in spec.silver_columns]
-    first = F.min(F.struct("source_file", "ingest_date")).alias("_first")
-    out = rows.groupBy("record_hash").agg(first, *values)
-    return out.select(
-        *spec.silver_columns,
-        F.col("_first.source_file").alias("source_file"),
-        "record_hash",
-        F.col("_first.ingest_date").alias("first_ingest_date"),
-    )
+    raw = list(spec.raw_columns)
+    merged = bronze.groupBy(V.record_hash(raw).alias("record_hash")).agg(
+        F.min(F.struct("source_file", "ingest_date")).alias("_first"),
+        *[F.any_value(c).alias(c) for c in raw])
+    return merged.select(*raw, "_first.source_file", "_first.ingest_date", "record_hash")
 
 
-def silver(spec: FeedSpec, bronze: DataFrame, accepted: DataFrame | None = None,
-           within_batch: bool = True) -> DataFrame:
+def silver(spec: FeedSpec, bronze: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """Cleansed silver rows of one feed.
 
     accepted: record hashes stored by earlier runs (a DataFrame with a
     ``record_hash`` column); those records are skipped.  The result keeps an
     internal ``first_ingest_date`` column; ``silver_output`` drops it.
     """
-    rows = typed_rows(spec, bronze)
+    records = distinct_records(spec, bronze)
     if accepted is not None:
-        rows = rows.join(accepted.select("record_hash").distinct(), "record_hash", "left_anti")
-    if not within_batch:
-        return rows.withColumnRenamed("ingest_date", "first_ingest_date").select(
-            *spec.silver_columns, "source_file", "record_hash", "first_ingest_date")
-    return dedupe_records(spec, rows)
+        records = records.join(accepted.select("record_hash"), "record_hash", "left_anti")
+    return typed_rows(spec, records).select(
+        *spec.silver_columns, "source_file", "record_hash", F.col("ingest_date").alias("first_ingest_date"))
 
 
 def silver_output(spec: FeedSpec, df: DataFrame) -> DataFrame:
@@ -96,12 +96,8 @@ def value_warnings(spec: FeedSpec, bronze: DataFrame) -> DataFrame:
     """One row per (bronze row, column) whose cleaned value a rule rejected.
 
     Rows are those the silver query keeps by machine id, before deduplication.
+    Each record is parsed once; the few with warnings are joined back to their copies.
     """
-    return warnings_from_staged(spec, staged(spec, bronze))
-
-
-def warnings_from_staged(spec: FeedSpec, rows: DataFrame) -> DataFrame:
-    """Value warnings of staged rows (see ``value_warnings``)."""
     items = []
     for r in spec.rules:
         reason = r.warning()
@@ -110,9 +106,10 @@ def warnings_from_staged(spec: FeedSpec, rows: DataFrame) -> DataFrame:
                                   F.col(f"_c_{r.raw}").alias("value"),
                                   reason.alias("reason")))
     found = F.filter(F.array(*items), lambda s: s["reason"].isNotNull())
-    return rows.select(
-        F.lit(spec.name).alias("feed"), "source_file", F.inline(found)
-    ).select("feed", "source_file", "column_name", "value", "reason")
+    warned = staged(spec, distinct_records(spec, bronze)).select("record_hash", F.inline(found))
+    copies = bronze.select("source_file", V.record_hash(list(spec.raw_columns)).alias("record_hash"))
+    return copies.join(warned, "record_hash").select(
+        F.lit(spec.name).alias("feed"), "source_file", "column_name", "value", "reason")
 
 
 def rejected_bronze(spec: FeedSpec, bronze: DataFrame) -> DataFrame:

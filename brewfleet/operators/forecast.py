@@ -155,20 +155,20 @@ def _gradient_task(cols: list[str], n_in: int, n_hidden: int, w, y_scale: float)
                                   pdf["product_count"].to_numpy(dtype=float) / y_scale)
                 total[:size] += g
                 total[size] += sse
-        yield pd.DataFrame({"g": [total.tolist()]})
+        yield pd.DataFrame({"place": np.arange(size + 1), "total": total})
 
     return per_task
 
 
 def _gradient_sums(train: DataFrame, n_hidden: int, w: np.ndarray, y_scale: float) -> np.ndarray:
-    """Full-batch gradient: one NumPy sum per task, added up on the Spark driver.
+    """Full-batch gradient: one NumPy sum per task, added up by Spark.
 
-    Each task returns a single vector of len(weights) + 1 numbers, so the
-    driver receives one small row per task whatever the number of rows.
+    The driver receives len(weights) + 1 numbers, however many rows and tasks there are.
     """
     task = _gradient_task(SCALED, len(SCALED), n_hidden, w, y_scale)
-    parts = train.select(*SCALED, "product_count").mapInPandas(task, "g array<double>").collect()
-    return np.sum([np.array(r["g"], dtype=float) for r in parts], axis=0)
+    parts = train.select(*SCALED, "product_count").mapInPandas(task, "place int, total double")
+    sums = parts.groupBy("place").agg(F.sum("total").alias("total")).collect()
+    return np.array([r["total"] for r in sorted(sums)], dtype=float)
 
 
 def rprop_step(w, g, prev, step, up: float = 1.2, down: float = 0.5, max_step: float = 1.0,
@@ -222,11 +222,7 @@ def forecast_mlp(spark: SparkSession, scaled: DataFrame, weights_path: str, epoc
     """Fit on train rows (every epoch over the full batch), store the weights, predict test rows."""
     # Every epoch reads the training rows, so they are kept in executor memory
     # (spilling to disk); a lost executor recomputes them from the stored features.
-    cores = spark.sparkContext.defaultParallelism
-    train = scaled.filter(F.col("split") == "train").select(*SCALED, "product_count")
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
-    train = train.persist()
+    train = scaled.filter(F.col("split") == "train").select(*SCALED, "product_count").persist()
     y_scale = float(train.agg(F.max("product_count")).first()[0] or 1.0) or 1.0
     w, losses = train_mlp_rprop(train, n_hidden=n_hidden, epochs=epochs, seed=seed, y_scale=y_scale)
     train.unpersist()

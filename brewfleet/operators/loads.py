@@ -24,7 +24,8 @@ LOG_KEYS: dict[str, list[str]] = {
 # Stored widths of the info log's text columns.
 INFO_WIDTHS = {"number": 50, "typography": 10}
 
-ID_BUCKETS = 256
+# Far more than a cluster has cores, so that numbering uses them all.
+ID_BUCKETS = 2**16
 
 
 def log_columns(feed: str) -> list[str]:
@@ -108,8 +109,8 @@ def assign_ids(df: DataFrame, order_col: str, start: int | Column = 0,
     """
     b = F.pmod(F.xxhash64(F.col(order_col)), F.lit(buckets)).cast("int")
     d = df.withColumn("_bucket", b)
+    sizes = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     d = d.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
-    sizes = d.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
     offsets = sizes.select(
         "_bucket",
         F.coalesce(

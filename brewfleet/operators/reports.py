@@ -151,13 +151,12 @@ def quality_metrics(product_log: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def usage_patterns(fact_product: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
+def usage_patterns(fact_product: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Drinks and active machines by ISO weekday and hour, with the hour's shift."""
-    f = fact_product.select("machine_id", "date_id", "time_id").join(
-        F.broadcast(dim_date.select("date_id", "full_date")), "date_id", "left")
-    f = f.select("machine_id", "time_id",
-                 (F.weekday(F.col("full_date")) + 1).alias("weekday"),
-                 (F.col("time_id") / 60).cast("int").alias("hour"))
+    day = F.make_date(F.expr("date_id div 10000").cast("int"), F.expr("date_id div 100 % 100").cast("int"),
+                      F.col("date_id") % 100)
+    f = fact_product.select("machine_id", (F.weekday(day) + 1).alias("weekday"),
+                            (F.col("time_id") / 60).cast("int").alias("hour"))
     agg = f.groupBy("weekday", "hour").agg(_n().alias("product_count"),
                                            F.count_distinct("machine_id").alias("machines"))
     shifts = dim_time.filter(F.col("minute") == 0).select("hour", "shift")

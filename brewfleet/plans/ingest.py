@@ -55,9 +55,13 @@ def ingest_new_files(spark: SparkSession, lake: Lake, listing: DataFrame, lines:
     lake.append(done, "processed_files")
 
     for feed in FEEDS:
-        stored = lake.read(f"bronze_{feed}")
+        stored, snapshots = lake.read(f"bronze_{feed}"), lake.read(f"snapshots/bronze_{feed}")
         if stored is not None:
-            sinks.write_snapshot(stored, lake.path(f"snapshots/bronze_{feed}"), run_date)
+            if snapshots is not None:
+                # The last stored day may have grown, and a stopped run may have left out later ones.
+                last = snapshots.agg(F.max("snapshot_date")).first()[0]
+                stored = stored.where(F.col("ingest_date") >= F.lit(last))
+            sinks.store_snapshots(stored, lake.path(f"snapshots/bronze_{feed}"))
     return this_run.select(*OUTCOME_COLUMNS)
 
 

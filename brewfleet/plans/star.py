@@ -1,9 +1,10 @@
 """Lazy composition of the whole flow over one folder of input tables.
 
 ``Star`` wires bronze -> silver -> operational logs -> dimensions -> facts as
-DataFrame plans without running anything.  Each step is built once per
-``Star`` and reused, so a query that needs, say, the product fact and the
-product log shares one plan and Spark reuses the common exchanges.
+DataFrame plans.  Each step is built once per ``Star`` and reused, so a query
+that needs, say, the product fact and the product log shares one plan and Spark
+reuses the common exchanges.  Only the code lists that facts are resolved with
+are stored right away: Spark then knows their size and moves them, not the facts.
 """
 
 from __future__ import annotations
@@ -15,10 +16,8 @@ from pyspark.sql import functions as F
 
 from brewfleet.feeds import BRONZE_TABLE, FEEDS
 from brewfleet.operators import cleanse, dimensions, facts, loads
-from brewfleet.sources.tables import prepare_session, read_table, spread
-
-# Raw tables whose rows each pass through per-row cleansing or parsing.
-RAW_TABLES = {"bronze_product", "bronze_rinse", "bronze_cleaning", "bronze_info", "landing_lines"}
+from brewfleet.plans.warehouse import Lake
+from brewfleet.sources.tables import new_run_dir, prepare_session, read_table
 
 ALL_FEEDS = ("product", "rinse", "cleaning", "info")
 
@@ -36,14 +35,15 @@ class Star:
         return self._memo[key]
 
     def table(self, name: str) -> DataFrame:
-        def build():
-            df = read_table(self.spark, self.data_dir, name)
-            return spread(df) if name in RAW_TABLES else df
-        return self._once(("table", name), build)
+        return self._once(("table", name), lambda: read_table(self.spark, self.data_dir, name))
 
     def bronze(self, feed: str) -> DataFrame:
         return self.table(BRONZE_TABLE[feed])
 
+    def values(self, feed: str, columns=()) -> DataFrame:
+        """Typed distinct values of a feed's machine id and the given columns."""
+        return cleanse.distinct_values(FEEDS[feed], self.bronze(feed), list(dict.fromkeys(columns)))
+
     def silver(self, feed: str) -> DataFrame:
         """Silver rows with the internal first_ingest_date column."""
         return self._once(("silver", feed), lambda: cleanse.silver(FEEDS[feed], self.bronze(feed)))
@@ -77,7 +77,7 @@ class Star:
 
     def inferred(self, feeds=ALL_FEEDS) -> DataFrame:
         return self._once(("inferred", tuple(feeds)), lambda: dimensions.infer_members(
-            {f: self.silver(f) for f in feeds}, self.code_seeds))
+            {f: self.values(f, [b.column for b in dimensions.bindings_for(f)]) for f in feeds}, self.code_seeds))
 
     def members(self, feeds=ALL_FEEDS) -> DataFrame:
         """Code-list members after the merge: seeds plus inferred codes."""
@@ -86,6 +86,11 @@ class Star:
             return dimensions.upsert_lookups(self.code_seeds, existing)
         return self._once(("members", tuple(feeds)), build)
 
+    def stored_members(self, feed: str) -> DataFrame:
+        """The code lists of one feed, written to the shared folder and read back."""
+        return self._once(("stored_members", feed), lambda: Lake(
+            self.spark, new_run_dir(self.spark, "code_lists")).store(self.members((feed,)), "dim_code"))
+
     def fact(self, feed: str, numbered: bool = True) -> DataFrame:
         """The fact rows of one feed; numbered=False leaves the fact id NULL."""
         def build():
@@ -94,7 +99,7 @@ class Star:
                 return facts.fact_info(log)
             builder = {"product": facts.fact_product, "rinse": facts.fact_rinse,
                        "cleaning": facts.fact_cleaning}[feed]
-            return builder(log, self.members((feed,)))
+            return builder(log, self.stored_members(feed))
         return self._once(("fact", feed, numbered), build)
 
     @cached_property
@@ -103,7 +108,7 @@ class Star:
 
     def registered(self) -> DataFrame:
         return self._once("registered", lambda: loads.register_machines(
-            [self.silver(f) for f in ALL_FEEDS], self.machine_changes))
+            [self.values(f) for f in ALL_FEEDS], self.machine_changes))
 
     def machine_names(self) -> DataFrame:
         return self._once("names", lambda: loads.machine_names(self.machine_changes, self.registered()))
@@ -113,7 +118,7 @@ class Star:
 
     def dim_date(self) -> DataFrame:
         return self._once("dim_date", lambda: dimensions.dim_date(
-            dimensions.event_dates({f: self.silver(f) for f in ALL_FEEDS}), self.spark))
+            dimensions.event_dates({f: self.values(f, FEEDS[f].time_columns[:1]) for f in ALL_FEEDS}), self.spark))
 
     def dim_time(self) -> DataFrame:
         return self._once("dim_time", lambda: dimensions.dim_time(self.spark))

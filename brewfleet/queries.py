@@ -219,7 +219,7 @@ def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
     return reports.labelled_facts(s.fact("product"), s.dim_machine(), s.dim_date(), s.dim_time(),
-                                  s.members(("product",)))
+                                  s.stored_members("product"))
 
 
 def machine_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def machine_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return reports.product_popularity(s.fact("product", numbered=False), s.members(("product",)), k=10)
+    return reports.product_popularity(s.fact("product", numbered=False), s.stored_members("product"), k=10)
 
 
 def cleaning_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +278,7 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
-    return reports.usage_patterns(s.fact("product", numbered=False), s.dim_date(), s.dim_time())
+    return reports.usage_patterns(s.fact("product", numbered=False), s.dim_time())
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,28 +377,22 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative row and file counts of each bronze feed per ingest day; the latest
-    day's snapshot of each feed is stored."""
+    """Cumulative row and file counts of each bronze feed per ingest day, from the stored snapshots."""
     s = Star(spark, data_dir)
     lake = Lake(spark, new_run_dir(spark, "daily_snapshot"))
     out = []
     for f in ALL_FEEDS:
-        b = s.bronze(f)
-        latest = b.agg(F.max("ingest_date")).first()[0]
-        if latest is not None:
-            sinks.write_snapshot(b, lake.path(f"snapshots/bronze_{f}"), str(latest))
-        out.append(sinks.snapshot_counts(b, f))
+        stored = sinks.store_snapshots(s.bronze(f), lake.path(f"snapshots/bronze_{f}"))
+        out.append(sinks.snapshot_counts(stored, f))
     return _union(out)
 
 
 def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rinse table as numbered ';' text lines, also written as a text file."""
-    s = Star(spark, data_dir)
-    silver = s.silver_out("rinse")
-    lines = sinks.delimited_lines(silver, FEEDS["rinse"].silver_columns, "record_hash")
+    """Export the silver rinse table as ';' text; the lines of the exported file, numbered."""
+    columns = FEEDS["rinse"].silver_columns
     path = new_run_dir(spark, "export_delimited") + "/rinse_history"
-    sinks.write_delimited(lines, path)
-    return lines
+    sinks.write_delimited(Star(spark, data_dir).silver_out("rinse"), columns, "record_hash", path)
+    return sinks.exported_lines(spark, path, columns)
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:

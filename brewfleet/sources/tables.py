@@ -14,21 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a raw table over the cluster when its scan has fewer splits than cores.
-
-    A large table stored as many files already scans in parallel and is left
-    untouched; a table that arrives as one unsplittable file (a single row
-    group) would otherwise run all per-row cleansing in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Round-robin names no column, so column pruning still reaches the scan
-        # below it; Spark sorts rows before it to stay deterministic on retry.
-        return df.repartition(cores)
-    return df
-
-
 def prepare_session(spark: SparkSession) -> None:
     """Session settings the jobs rely on.
 

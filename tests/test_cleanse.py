@@ -6,8 +6,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from brewfleet.feeds import FEEDS
 from brewfleet.operators import cleanse
 from builders import bronze, product
@@ -105,4 +103,3 @@ def test_profile_counts(spark):
     p = cleanse.parsing_profile(FEEDS["product"], bronze(spark, "product", rows)).first()
     assert (p["total_rows"], p["with_machine"], p["without_machine"], p["without_timestamp"],
             p["distinct_records"]) == (4, 3, 1, 1, 2)
-    assert F is not None

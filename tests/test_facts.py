@@ -4,7 +4,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from brewfleet.feeds import FEEDS
@@ -78,4 +77,3 @@ def test_info_message_numbers(spark):
     got = {r["time_id"]: (r["number"], r["type_number"]) for r in facts.fact_info(log).collect()}
     assert got == {600: (42, "3"), 601: (0, "3"), 602: (0, "3"), 603: (0, "3"), 604: (0, "3"),
                    605: (7, "3")}
-    assert dt is not None
