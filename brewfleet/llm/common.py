@@ -24,6 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored table with a number for every row, in ``_row``: its file's rank and its place there.
+
+    Such a number names the same row in every scan.  ``monotonically_increasing_id`` follows
+    how a scan splits the files, which changes with the cores at hand.
+    """
+    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    ranks = docs.sparkSession.createDataFrame([(f, n << 40) for n, f in enumerate(files)], "_file string, _first long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(F.broadcast(ranks), "_file").select(*docs.columns, (F.col("_first") + F.col("_place")).alias("_row"))
+
+
 def whole_text(text: str | Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

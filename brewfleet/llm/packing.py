@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewfleet.llm.common import read_documents, stored, whole_text
+from brewfleet.llm.common import numbered, read_documents, stored, whole_text
 
 LENGTHS = (4096, 8192, 16384)  # characters
 PIECES_PER_GROUP = 20_000
@@ -98,8 +98,8 @@ def pack(pieces: np.ndarray, permitted: tuple[int, ...] = LENGTHS) -> tuple[np.n
 
 def cut(docs: DataFrame, longest: int) -> DataFrame:
     """(row, piece, start, length) of the pieces of every text; empty texts have none."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                       F.length(whole_text("text")).alias("n")).where("n > 0")
+    rows = numbered(docs).select(F.col("_row").alias("row"), "doc_id",
+                                 F.length(whole_text("text")).alias("n")).where("n > 0")
     numbers = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / longest).cast("int"))
     start = F.col("piece") * longest
     return rows.withColumn("piece", F.explode(numbers)).select(
@@ -133,7 +133,7 @@ def pack_texts(docs: DataFrame, permitted: tuple[int, ...] = LENGTHS) -> DataFra
     Pieces stand one after another; each one's document is in ``doc_ids``.  A sequence
     holds at most the longest permitted length, so building it needs little memory.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "text")
+    texts = numbered(docs).select(F.col("_row").alias("row"), "text")
     pieces = plan_sequences(docs, permitted).join(texts, "row").select(
         "pack", "bin", "bin_length", F.struct("bin_start", "doc_id", F.substring(
             F.col("text"), F.col("start") + 1, F.col("length")).alias("text")).alias("piece"))
