@@ -128,10 +128,11 @@ def plan_sequences(docs: DataFrame, permitted: tuple[int, ...] = LENGTHS) -> Dat
 
 
 def pack_texts(docs: DataFrame, permitted: tuple[int, ...] = LENGTHS) -> DataFrame:
-    """The training sequences themselves: (pack, bin, bin_length, doc_ids, text).
+    """The training sequences themselves: (pack, bin, bin_length, doc_ids, starts, text).
 
-    Pieces stand one after another; each one's document is in ``doc_ids``.  A sequence
-    holds at most the longest permitted length, so building it needs little memory.
+    Pieces stand one after another; each one's document is in ``doc_ids``, and the character
+    of ``text`` where it begins, counted from 0, in ``starts``.  A sequence holds at most
+    the longest permitted length, so building it needs little memory.
     """
     texts = numbered(docs).select(F.col("_row").alias("row"), "text")
     pieces = plan_sequences(docs, permitted).join(texts, "row").select(
@@ -140,7 +141,7 @@ def pack_texts(docs: DataFrame, permitted: tuple[int, ...] = LENGTHS) -> DataFra
     inside = F.array_sort(F.collect_list("piece"))
     bins = pieces.groupBy("pack", "bin", "bin_length").agg(inside.alias("pieces"))
     return bins.select("pack", "bin", "bin_length", F.col("pieces.doc_id").alias("doc_ids"),
-                       F.array_join("pieces.text", "").alias("text"))
+                       F.col("pieces.bin_start").alias("starts"), F.array_join("pieces.text", "").alias("text"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
