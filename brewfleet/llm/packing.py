@@ -145,5 +145,5 @@ def pack_texts(docs: DataFrame, permitted: tuple[int, ...] = LENGTHS) -> DataFra
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return plan_sequences(read_documents(spark, data_dir)).drop("row")
+    """The training sequences that hold the texts of all documents."""
+    return pack_texts(read_documents(spark, data_dir))
