@@ -1,10 +1,10 @@
-"""Placing documents in shards by a weighted hash tree of regions, racks and shards.
+"""Placing documents in shards by one weighted draw over all shards.
 
-Every shard draws a number from its own path in the tree, its weight and the
-document's id, and a rack's or region's draw is the best of its shards.  That is
-distributed as one weighted draw of the whole subtree, so descending by the best
-draw loads each subtree in proportion to its weight.  When weights change, only
-documents won or lost by a changed shard move: all others see the same draws.
+Every shard draws a number from its region, rack and own number, its weight and the
+document's id; the best draw wins.  Regions and racks decide nothing by themselves, but
+each is loaded in proportion to the weight of its shards.  When weights change, only
+documents won or lost by a changed shard move: all others see the same draws.  Where
+weight is shifted inside a rack, some of them change racks.
 """
 
 from __future__ import annotations
