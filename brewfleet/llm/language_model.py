@@ -1,9 +1,9 @@
 """Scoring documents with a stupid-backoff language model counted on the corpus itself.
 
-The documents are taken in chunks.  Each chunk sends its distinct words and word pairs,
-with their counts in the chunk, to the partitions that their hashes belong to.  There
+The documents are taken in chunks.  Each chunk sends its distinct words and runs of
+words, with their counts in the chunk, to the partitions that their hashes belong to.  There
 they are summed to the corpus's count tables and joined back: every chunk gets the totals
-of what it sent, and sums the scores of its documents.  A pair that stands in a third of
+of what it sent, and sums the scores of its documents.  A run that stands in a third of
 all documents is thus one row per chunk, not one per document.
 
 A document's own counts are taken off the totals, so it is scored by the rest of the corpus.
@@ -11,18 +11,17 @@ A document's own counts are taken off the totals, so it is scored by the rest of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewfleet.llm.common import read_documents, whole_text
+from brewfleet.llm.common import numbered, read_documents, whole_text
 
 BACKOFF = 0.4
-CHUNK_BITS = 11  # 2048 successive documents of a table's partition are one chunk
+ORDER = 3  # words in the longest runs counted
+CHUNK_BITS = 11  # 2048 successive documents of a file are one chunk
 BYTES_PER_PART = 16 * 2**20  # text per partition of the count tables
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ALL = np.zeros(1, np.uint64)  # the key that counts all words
@@ -32,19 +31,22 @@ TOTALS = "chunk long, part long, totals binary"
 SCORES = "doc_id long, n_words long, log_score double, backed_off long"
 
 
-def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the words and of the word pairs of a text, in text order."""
+def grams(text: str, order: int) -> list[np.ndarray]:
+    """Keys of the words of a text, of its word pairs and so on up to ``order`` words, in text order."""
     split = text.encode("utf-8", "surrogatepass").lower().split()
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, split), np.uint64, len(split)) | np.uint64(1)
-    pairs = ((words[:-1] ^ (words[:-1] >> np.uint64(31))) * _STEP + words[1:]) | np.uint64(1)
-    return words, pairs
+    runs = [words]
+    for n in range(1, order):
+        before = runs[-1][:-1]
+        runs.append(((before ^ (before >> np.uint64(31))) * _STEP + words[n:]) | np.uint64(1))
+    return runs
 
 
-def _summed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _summed(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys of some texts, and how often each occurs."""
-    found = [grams(t) for t in texts]
-    keys, counts = np.unique(np.concatenate([k for pair in found for k in pair]), return_counts=True)
-    n_words = sum(len(words) for words, _ in found)
+    found = [grams(t, order) for t in texts]
+    keys, counts = np.unique(np.concatenate([k for runs in found for k in runs]), return_counts=True)
+    n_words = sum(len(runs[0]) for runs in found)
     return np.concatenate([_ALL, keys]), np.concatenate([[n_words], counts]).astype("<u8")
 
 
@@ -56,28 +58,15 @@ def _parts(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return order, present, starts
 
 
-def _send(docs: DataFrame, parts: int) -> DataFrame:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chunk_rows(chunk: int, texts: list[str]) -> pa.RecordBatch:
-            keys, counts = _summed(texts)
-            order, present, starts = _parts(keys, parts)
-            pack = lambda values: pa.array([v.tobytes() for v in np.split(values[order], starts[1:])], pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(present), chunk)), pa.array(present), pack(keys), pack(counts)],
-                names=["chunk", "part", "keys", "counts"])
-
-        current, texts = None, []
-        for batch in batches:
-            for chunk, text in zip(batch["chunk"].to_pylist(), batch["text"], strict=True):
-                if chunk != current and texts:
-                    yield chunk_rows(current, texts)
-                    texts = []
-                current = chunk
-                texts.append(text.as_py())
-        if texts:
-            yield chunk_rows(current, texts)
+def _send(docs: DataFrame, parts: int, order: int) -> DataFrame:
+    def send(texts: pa.Table) -> pa.Table:
+        keys, counts = _summed(texts["text"].to_pylist(), order)
+        by_part, present, starts = _parts(keys, parts)
+        pack = lambda values: pa.array([v.tobytes() for v in np.split(values[by_part], starts[1:])], pa.binary())
+        return pa.table({"chunk": pa.array(np.full(len(present), texts["chunk"][0].as_py())), "part": pa.array(present),
+                         "keys": pack(keys), "counts": pack(counts)})
 
-    return docs.select("chunk", "text").mapInArrow(send, SENT)
+    return docs.groupBy("chunk").applyInArrow(send, SENT)
 
 
 def _add_up(sent: pa.Table) -> pa.Table:
@@ -92,14 +81,16 @@ def _add_up(sent: pa.Table) -> pa.Table:
                      "totals": pa.array([t.tobytes() for t in np.split(totals, ends)], pa.binary())})
 
 
-def score_text(text: str, keys: np.ndarray, totals: np.ndarray) -> tuple[int, float, int]:
+def score_text(text: str, keys: np.ndarray, totals: np.ndarray, order: int) -> tuple[int, float, int]:
     """Words of a text, the sum of their log scores, and how many had to back off.
 
-    A word after another scores its share among all that follows that word.  If the rest of
-    the corpus never has the two together, the word's own share counts, times the backoff
-    factor; a word that stands nowhere else counts as half an occurrence.
+    A word scores its share among all that follows the ``order`` - 1 words before it.  If the
+    rest of the corpus never has them together, its share after one word less counts, times the
+    backoff factor, and so on down to its own share; a word that stands nowhere else counts as
+    half an occurrence.
     """
-    words, pairs = grams(text)
+    runs = grams(text, order)
+    words = runs[0]
     if not len(words):
         return 0, 0.0, 0
 
@@ -107,16 +98,19 @@ def score_text(text: str, keys: np.ndarray, totals: np.ndarray) -> tuple[int, fl
         distinct, place, own = np.unique(wanted, return_inverse=True, return_counts=True)
         return (totals[np.searchsorted(keys, distinct)].astype(np.float64) - own)[place]
 
-    alone, together = elsewhere(words), elsewhere(pairs)
-    share = np.maximum(alone, 0.5) / max(float(totals[0]) - len(words), 1.0)
-    seen = together > 0
-    scores = BACKOFF * share
-    scores[0] = share[0]
-    scores[1:][seen] = together[seen] / alone[:-1][seen]
-    return len(words), float(np.log(scores).sum()), int((~seen).sum())
+    shorter = elsewhere(words)
+    scores = np.maximum(shorter, 0.5) / max(float(totals[0]) - len(words), 1.0)
+    backed_off = np.zeros(len(words), bool)
+    for n, run in enumerate(runs[1:len(words)], 1):
+        together = elsewhere(run)
+        seen = together > 0
+        scores[n:] = np.where(seen, together / np.maximum(shorter[:-1], 1), BACKOFF * scores[n:])
+        backed_off[n:] = ~seen
+        shorter = together
+    return len(words), float(np.log(scores).sum()), int(backed_off.sum())
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """(doc_id, n_words, log_score, backed_off) of every document of a stored table.
 
     ``log_score`` is the sum of natural logarithms over all words; words are what white space
@@ -125,18 +119,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // BYTES_PER_PART + 1
-    chunk = F.shiftright(F.monotonically_increasing_id(), CHUNK_BITS).alias("chunk")
-    dealt = docs.select(chunk, F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
-    totals = _send(dealt, parts).groupBy("part").applyInArrow(_add_up, TOTALS)
+    chunk = F.shiftright("_row", CHUNK_BITS).alias("chunk")
+    dealt = numbered(docs).select(chunk, F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
+    totals = _send(dealt, parts, order).groupBy("part").applyInArrow(_add_up, TOTALS)
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         every = texts["text"].to_pylist()
-        keys, _ = _summed(every)
-        order, present, starts = _parts(keys, parts)
+        keys, _ = _summed(every, order)
+        by_key, present, starts = _parts(keys, parts)
         by_part = dict(zip(found["part"].to_pylist(), found["totals"].to_pylist(), strict=True))
         sums = np.empty(len(keys), np.uint64)
-        sums[order] = np.frombuffer(b"".join(by_part[p] for p in present.tolist()), "<u8")
-        n_words, scores, backed_off = zip(*(score_text(t, keys, sums) for t in every), strict=True)
+        sums[by_key] = np.frombuffer(b"".join(by_part[p] for p in present.tolist()), "<u8")
+        n_words, scores, backed_off = zip(*(score_text(t, keys, sums, order) for t in every), strict=True)
         return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(n_words, pa.int64()),
                          "log_score": pa.array(scores, pa.float64()), "backed_off": pa.array(backed_off, pa.int64())})
 
