@@ -148,6 +148,12 @@ def calendar_date_id(ts: Column) -> Column:
     return F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)
 
 
+def calendar_date(date_id: Column) -> Column:
+    """The day that a calendar key stands for."""
+    return F.make_date(F.floor(date_id / 10000).cast("int"), F.floor(date_id / 100).cast("int") % 100, date_id % 100)
+
+
+
 def minute_of_day(ts: Column) -> Column:
     """hour*60 + minute; seconds dropped."""
     return F.hour(ts) * 60 + F.minute(ts)

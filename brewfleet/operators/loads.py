@@ -133,10 +133,15 @@ def max_id(df: DataFrame | None, id_col: str = "log_id") -> int:
     return int(v or 0)
 
 
-def load_keyed_log(feed: str, silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """New log rows with ids above every id already issued."""
+def load_keyed_log(feed: str, silver: DataFrame, existing: DataFrame | None = None,
+                   last_id: int | None = None) -> DataFrame:
+    """New log rows with ids above every id already issued.
+
+    existing: the stored rows that may hold the same keys.  last_id: the largest id issued, if
+    those are not the whole log.
+    """
     rows = new_log_rows(feed, silver, existing)
-    return assign_ids(rows, "record_hash", max_id(existing)).select(*log_columns(feed))
+    return assign_ids(rows, "record_hash", max_id(existing) if last_id is None else last_id).select(*log_columns(feed))
 
 
 def reload_rinse_log(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:

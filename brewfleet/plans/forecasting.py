@@ -31,8 +31,8 @@ class FeatureRun:
     @cached_property
     def aligned(self) -> DataFrame:
         s = self.star
-        return feat.align_feeds(s.log_rows("product"), s.log_rows("rinse"), s.log_rows("cleaning"),
-                                s.log_rows("info"))
+        return self._stored(feat.align_feeds(s.log_rows("product"), s.log_rows("rinse"), s.log_rows("cleaning"),
+                                             s.log_rows("info")), "aligned")
 
     @cached_property
     def dense(self) -> DataFrame:

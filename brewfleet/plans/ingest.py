@@ -38,7 +38,8 @@ def ingest_new_files(spark: SparkSession, lake: Lake, listing: DataFrame, lines:
         .alias("rows_appended"),
         F.lit(run_id).alias("run_id"),
     )
-    lake.append(outcomes, "ingest_outcomes")
+    # A run that is started again keeps what it found out about files it has taken since.
+    lake.store_new(outcomes, "ingest_outcomes", ["run_id", "file_name"])
     this_run = lake.read("ingest_outcomes").filter(F.col("run_id") == run_id)
 
     bound = landing.bind_by_header(classified)
@@ -62,6 +63,7 @@ def ingest_new_files(spark: SparkSession, lake: Lake, listing: DataFrame, lines:
                 last = snapshots.agg(F.max("snapshot_date")).first()[0]
                 stored = stored.where(F.col("ingest_date") >= F.lit(last))
             sinks.store_snapshots(stored, lake.path(f"snapshots/bronze_{feed}"))
+            lake.changed(f"snapshots/bronze_{feed}")
     return this_run.select(*OUTCOME_COLUMNS)
 
 

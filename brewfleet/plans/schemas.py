@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from brewfleet.operators import facts
 from brewfleet.plans.star import ALL_FEEDS, Star
-from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE
+from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, dated
 
 
 def declared_schemas(spark: SparkSession, data_dir: str) -> dict[str, StructType]:
@@ -22,11 +23,12 @@ def declared_schemas(spark: SparkSession, data_dir: str) -> dict[str, StructType
         out[f"silver_{f}"] = s.silver(f).schema
     out["machine_names"] = s.machine_names().schema
     for f in ALL_FEEDS:
-        out[LOG_TABLE[f]] = s.log(f).schema
+        out[LOG_TABLE[f]] = dated(f, s.log(f)).schema
     out["dim_machine"] = s.dim_machine().schema
     out["dim_date"] = s.dim_date().schema
     out["dim_time"] = s.dim_time().schema
     out["dim_code"] = s.members().schema
-    for f in ALL_FEEDS:
-        out[FACT_TABLE[f]] = s.fact(f).schema
+    for f, build in (("product", facts.fact_product), ("rinse", facts.fact_rinse), ("cleaning", facts.fact_cleaning)):
+        out[FACT_TABLE[f]] = build(s.log(f), s.members()).schema
+    out[FACT_TABLE["info"]] = facts.fact_info(s.log("info")).schema
     return out

@@ -5,16 +5,22 @@ append-only behind anti-joins, so a rerun adds nothing.  Tables that are
 replaced as a whole (the rinse log, the calendar, the code lists) are written
 as a new version folder and read from the latest version, which avoids
 overwriting a table while reading it.
+
+Logs and facts are stored by the day of their event.  A load reads only the days it
+touches of what is stored, a refresh only the days whose facts lag behind their log,
+and a reload replaces the days of its period and no other.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewfleet.feeds import FEEDS
+from brewfleet.functions.values import calendar_date, calendar_date_id
 from brewfleet.operators import dimensions, facts, loads
 from brewfleet.sources.tables import exists, has_data
 
@@ -23,6 +29,7 @@ log = logging.getLogger(__name__)
 LOG_TABLE = {"cleaning": "cleaning_logs", "rinse": "rinse_logs", "product": "product_logs",
              "info": "info_logs"}
 FACT_TABLE = {f: f"fact_{f}" for f in FEEDS}
+DAY = "date_id"  # logs and facts are partitioned by it
 
 
 def _error_text(e: Exception) -> str:
@@ -30,11 +37,16 @@ def _error_text(e: Exception) -> str:
 
 
 class Lake:
-    """Paths and readers of the stored tables under one folder."""
+    """Paths and readers of the stored tables under one folder.
+
+    Files are listed when a table is first read, and again after this object wrote to it; a
+    table stored by day has many.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._listed: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,10 +56,18 @@ class Lake:
 
     def read(self, name: str) -> DataFrame | None:
         """The stored table (its latest version, if it has any), or None while it has no files."""
-        latest = self.read_latest(name)
-        if latest is not None:
-            return latest
-        return self.spark.read.parquet(self.path(name)) if has_data(self.spark, self.path(name)) else None
+        if name not in self._listed:
+            found = self.read_latest(name)
+            if found is None and has_data(self.spark, self.path(name)):
+                found = self.spark.read.parquet(self.path(name))
+            if found is None:
+                return None
+            self._listed[name] = found
+        return self._listed[name]
+
+    def changed(self, name: str) -> None:
+        """Have a table's files listed anew at its next reading."""
+        self._listed.pop(name, None)
 
     def is_empty(self, name: str) -> bool:
         """Whether the table is missing or was created without rows."""
@@ -64,6 +84,45 @@ class Lake:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
+        self.changed(name)
+
+    # Tables stored by day.
+    def _by_day(self, df: DataFrame, path: str, n_days: int, mode: str) -> None:
+        """Write rows into one folder per day, by as many tasks as a shuffle has, however few days there are."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        part_of_day = F.pmod(F.xxhash64("record_hash"), F.lit(-(-tasks // max(n_days, 1))))
+        (df.repartition(tasks, DAY, part_of_day).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY).parquet(path))
+        if not has_data(self.spark, path):
+            df.limit(0).write.mode("append").parquet(path)  # tells the schema of a table without days
+
+    def append_days(self, df: DataFrame, name: str, n_days: int) -> None:
+        self._by_day(df, self.path(name), n_days, "append")
+        self.changed(name)
+
+    def read_days(self, name: str, days: list[int]) -> DataFrame | None:
+        """The rows of some days; the other days' files are not read."""
+        df = self.read(name)
+        return None if df is None else df.where(F.col(DAY).isin(days))
+
+    def day_counts(self, name: str) -> DataFrame:
+        """(date_id, n) of a stored table, from file footers alone."""
+        df = self.read(name)
+        if df is None:
+            return self.spark.createDataFrame([], f"{DAY} int, n long")
+        return df.groupBy(F.col(DAY).cast("int").alias(DAY)).agg(F.count(F.lit(1)).alias("n"))
+
+    def replace_days(self, df: DataFrame, name: str, days: list[int]) -> None:
+        """Replace the rows of some days by those of df, which has no others.
+
+        Each day is swapped as a whole, so a stopped run can be repeated.
+        """
+        had = [r[0] for r in self.day_counts(name).where(F.col(DAY).isin(days)).select(DAY).collect()]
+        self._by_day(df, self.path(name), len(days), "overwrite")
+        left = {r[0] for r in df.select(DAY).distinct().collect()}
+        for day in sorted(set(had) - left):  # days that lose all their rows
+            df.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{DAY}={day}")
+        self.changed(name)
 
     def store_new(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
         """Append the rows whose keys the table lacks; return all its rows as stored."""
@@ -80,22 +139,44 @@ class Lake:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         names = [s.getPath().getName() for s in fs.listStatus(p)]
-        return sorted(n for n in names if n.startswith("_v"))
+        return sorted(n for n in names if n.startswith("_v") and has_data(self.spark, f"{self.path(name)}/{n}"))
 
     def read_latest(self, name: str) -> DataFrame | None:
         v = self._versions(name)
         return self.spark.read.parquet(f"{self.path(name)}/{v[-1]}") if v else None
 
-    def write_version(self, df: DataFrame, name: str) -> None:
+    def write_version(self, df: DataFrame, name: str, n_days: int | None = None) -> None:
+        """Store df as the table's latest version, by day if their number is given."""
         v = self._versions(name)
-        n = int(v[-1][2:]) + 1 if v else 1
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/_v{n:06d}")
+        path = f"{self.path(name)}/_v{int(v[-1][2:]) + 1 if v else 1:06d}"
+        if n_days is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            self._by_day(df, path, n_days, "append")
+        self.changed(name)
 
     def count(self, name: str) -> int:
         df = self.read(name)
         return 0 if df is None else df.count()
 
 
+def dated(feed: str, rows: DataFrame) -> DataFrame:
+    """Log rows with the day of their event, by which they are stored."""
+    return rows.withColumn(DAY, calendar_date_id(F.col(FEEDS[feed].event_time)))
+
+
+def _load_log(lake: Lake, feed: str, silver: DataFrame) -> None:
+    """Load one log; a keyed one is compared with what it holds on the days of the new rows alone."""
+    table = LOG_TABLE[feed]
+    days = [r[0] for r in dated(feed, loads.loadable(feed, silver)).select(DAY).distinct().collect()]
+    stored = lake.read(table)
+    if feed == "rinse":
+        lake.write_version(dated(feed, loads.reload_rinse_log(silver, stored)), table, len(days))
+    else:
+        new = loads.load_keyed_log(feed, silver, lake.read_days(table, days), loads.max_id(stored))
+        lake.append_days(dated(feed, new), table, len(days))
+
+
 def ensure_machine_names(lake: Lake, machine_changes: DataFrame) -> DataFrame:
     """The machine-names table, seeded from the master data the first time."""
     if lake.is_empty("machine_names"):
@@ -130,14 +211,9 @@ def import_operational_logs(spark: SparkSession, lake: Lake, silvers: dict[str,
             refused = loads.quarantined(feed, silver)
             quarantined = refused.count()
             lake.store_new(refused, f"quarantine_{feed}", ["record_hash"])
-            if feed == "rinse":
-                lake.write_version(loads.reload_rinse_log(silver, lake.read(table)), table)
-                inserted = lake.count(table)
-            else:
-                existing = lake.read(table)
-                before = 0 if existing is None else existing.count()
-                lake.append(loads.load_keyed_log(feed, silver, existing), table)
-                inserted = lake.count(table) - before
+            before = 0 if feed == "rinse" else lake.count(table)
+            _load_log(lake, feed, silver)
+            inserted = lake.count(table) - before
             report.append((table, read_n, inserted, quarantined, None))
         except Exception as e:
             report.append((table, 0, 0, 0, _error_text(e)))
@@ -148,19 +224,16 @@ REPORT_SCHEMA = ("table_name string, rows_read bigint, rows_inserted bigint, "
                  "rows_quarantined bigint, error string")
 
 
-def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) -> list[tuple]:
-    """Logs -> star: members, machine, calendar, time, code lists, then the facts.
-
-    Returns (table_name, row_count, status) tuples; a failing fact is reported
-    and the other facts still load.
-    """
-    report = []
-    logs = {f: lake.read(LOG_TABLE[f]) for f in FEEDS}
-    present = {f: df for f, df in logs.items() if df is not None}
+def _days_behind(lake: Lake, feed: str) -> list[int]:
+    """Days that don't hold one fact for every row of the log."""
+    log, fact = lake.day_counts(LOG_TABLE[feed]), lake.day_counts(FACT_TABLE[feed])
+    both = log.join(fact.withColumnRenamed("n", "loaded"), DAY, "left")
+    return [r[0] for r in both.where("loaded is null or loaded != n").select(DAY).collect()]
 
-    inferred = dimensions.infer_members({f: present[f] for f in ("product", "cleaning", "rinse")
-                                         if f in present}, code_seeds)
 
+def _refresh_dimensions(lake: Lake, logs: dict[str, DataFrame], code_seeds: DataFrame) -> list[tuple]:
+    """Add the machines, dates and codes of some log rows to the dimensions; one report row per table."""
+    spark, report = lake.spark, []
     names = lake.read("machine_names")
     if names is not None:
         # Insert-only: machines already in the dimension keep their first name.
@@ -171,7 +244,10 @@ def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) ->
         lake.append(new_dim, "dim_machine")
     report.append(("dim_machine", lake.count("dim_machine"), "ok"))
 
-    dates = dimensions.event_dates(present) if present else None
+    dates = None
+    for feed in FEEDS:
+        days = lake.day_counts(LOG_TABLE[feed]).select(calendar_date(F.col(DAY)).alias("d"))
+        dates = days if dates is None else dates.unionByName(days)
     lake.write_version(dimensions.dim_date(dates, spark), "dim_date")
     report.append(("dim_date", lake.count("dim_date"), "ok"))
 
@@ -179,35 +255,69 @@ def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) ->
         lake.append(dimensions.dim_time(spark), "dim_time")
     report.append(("dim_time", lake.count("dim_time"), "ok"))
 
+    inferred = dimensions.infer_members({f: logs[f] for f in ("product", "cleaning", "rinse") if f in logs}, code_seeds)
     stored = lake.read_latest("dim_code")
     existing = dimensions.seeds_as_members(code_seeds) if stored is None else stored
     existing = existing.unionByName(inferred.join(existing.select("list_name", "code"),
                                                   ["list_name", "code"], "left_anti"))
     lake.write_version(dimensions.upsert_lookups(code_seeds, existing), "dim_code")
-    members = lake.read_latest("dim_code")
-    per_list = {r["list_name"]: r["n"] for r in
-                members.groupBy("list_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for name in dimensions.LIST_NAMES:
-        report.append((name, int(per_list.get(name, 0)), "ok"))
+    per_list = {r["list_name"]: r["n"] for r in lake.read_latest("dim_code").groupBy("list_name").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    return report + [(name, int(per_list.get(name, 0)), "ok") for name in dimensions.LIST_NAMES]
+
+
+def _facts(lake: Lake, feed: str, log_rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Fact rows of some log rows; readings too large for a fact are listed on the way."""
+    if feed == "info":
+        return facts.fact_info(log_rows, existing)
+    lake.store_new(facts.oversized_readings(feed, log_rows), "oversized_readings", ["feed", "record_hash", "column_name"])
+    build = {"product": facts.fact_product, "rinse": facts.fact_rinse, "cleaning": facts.fact_cleaning}[feed]
+    return build(log_rows, lake.read_latest("dim_code"), existing)
 
+
+def refresh_warehouse(spark: SparkSession, lake: Lake, code_seeds: DataFrame) -> list[tuple]:
+    """Logs -> star: members, machine, calendar, time, code lists, then the facts.
+
+    Only the days whose facts lag behind their log are read.  Returns (table_name, row_count,
+    status) tuples; a failing fact is reported and the other facts still load.
+    """
+    days = {f: _days_behind(lake, f) for f in FEEDS}
+    logs = {f: lake.read_days(LOG_TABLE[f], days[f]) for f in FEEDS}
+    report = _refresh_dimensions(lake, {f: df for f, df in logs.items() if df is not None}, code_seeds)
     for feed in ("cleaning", "rinse", "info", "product"):
         table = FACT_TABLE[feed]
         try:
-            rows = logs[feed]
-            if rows is None:
+            if logs[feed] is None:
                 raise ValueError(f"{LOG_TABLE[feed]} is missing")
-            existing_fact = lake.read(table)
-            if feed == "info":
-                new = facts.fact_info(rows, existing_fact)
-            else:
-                build = {"product": facts.fact_product, "rinse": facts.fact_rinse,
-                         "cleaning": facts.fact_cleaning}[feed]
-                new = build(rows, members, existing_fact)
-                lake.store_new(facts.oversized_readings(feed, rows), "oversized_readings",
-                               ["feed", "record_hash", "column_name"])
-            lake.append(new, table)
+            if days[feed]:
+                lake.append_days(_facts(lake, feed, logs[feed], lake.read_days(table, days[feed])), table,
+                                 len(days[feed]))
             report.append((table, lake.count(table), "ok"))
         except Exception:  # reported, and the other facts still load
             log.exception("%s was not loaded", table)
             report.append((table, lake.count(table), "failed"))
     return report
+
+
+def reload_period(lake: Lake, code_seeds: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Replace the facts of a period by what the logs say now; stored facts per table and day.
+
+    For corrected log rows or rules.  Both days (yyyy-MM-dd) are part of the period.  Facts of
+    other days are neither read nor written.  Codes and machines that are new in the
+    period become members first.  A stopped reload can be run again.
+    """
+    first, last = (int(day.replace("-", "")) for day in (first_day, last_day))
+    inside = F.col(DAY).between(first, last)
+    logs = {f: df.where(inside) for f in FEEDS if (df := lake.read(LOG_TABLE[f])) is not None}
+    _refresh_dimensions(lake, logs, code_seeds)
+    stored = []
+    for feed, rows in logs.items():
+        days = {r[0] for name in (LOG_TABLE[feed], FACT_TABLE[feed])
+                for r in lake.day_counts(name).where(inside).select(DAY).collect()}
+        if days:
+            lake.replace_days(_facts(lake, feed, rows), FACT_TABLE[feed], sorted(days))
+        stored.append(lake.day_counts(FACT_TABLE[feed]).where(inside).select(
+            F.lit(FACT_TABLE[feed]).alias("table_name"), DAY, F.col("n").alias("row_count")))
+    if not stored:
+        return lake.spark.createDataFrame([], f"table_name string, {DAY} int, row_count long")
+    return reduce(DataFrame.unionByName, stored)

@@ -19,6 +19,7 @@ from brewfleet.plans.star import ALL_FEEDS, Star
 from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, REPORT_SCHEMA, Lake, ensure_machine_names
 from brewfleet.plans.warehouse import import_operational_logs as import_logs
 from brewfleet.plans.warehouse import refresh_warehouse as refresh
+from brewfleet.plans.warehouse import reload_period as reload_days
 from brewfleet.sources import landing, sinks
 from brewfleet.sources.tables import new_run_dir
 
@@ -26,6 +27,7 @@ from brewfleet.sources.tables import new_run_dir
 CUTOFF = "2024-06-15"
 AS_OF = "2024-07-01"
 RUN_DATE = "2024-07-01"
+FIRST_RELOADED, LAST_RELOADED = "2024-03-01", "2024-03-31"
 MODELS = ("linear", "tree", "forest", "mlp", "last_value")
 
 
@@ -364,6 +366,15 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_new_files(spark, lake, listing, lines, ledger_of(lake, ledger), RUN_DATE, "run-1")
 
 
+def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all new landing files through every layer to the star; rows kept and dropped per feed."""
+    from brewfleet.plans.full_run import FullRun
+
+    run = FullRun(Lake(spark, new_run_dir(spark, "landing_to_warehouse")), Star(spark, data_dir).table, "run-1", RUN_DATE)
+    run.run()
+    return run.account()
+
+
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows dropped for their machine id and landing lines with too few fields."""
     s = Star(spark, data_dir)
@@ -450,6 +461,13 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
 
 
+def reload_period(spark: SparkSession, data_dir: str, first_day: str = FIRST_RELOADED,
+                  last_day: str = LAST_RELOADED) -> DataFrame:
+    """Replace the stored facts of a period by what the logs say, leaving all other days."""
+    lake = _built_lake(spark, data_dir, "reload_period")
+    return reload_days(lake, Star(spark, data_dir).code_seeds, first_day, last_day)
+
+
 def _lake_tables(lake: Lake):
     logs = {f: lake.read(LOG_TABLE[f]) for f in ALL_FEEDS}
     fcts = {f: lake.read(FACT_TABLE[f]) for f in ALL_FEEDS}
@@ -497,7 +515,7 @@ def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.fill_gaps(align_feeds(spark, data_dir))
+    return features.fill_gaps(FeatureRun(spark, data_dir, "fill_gaps").aligned)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

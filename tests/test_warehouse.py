@@ -12,7 +12,14 @@ from brewfleet.operators import cleanse, integrity
 from brewfleet.plans.audit import audited_loads
 from brewfleet.plans.schemas import declared_schemas
 from brewfleet.plans.star import ALL_FEEDS, Star
-from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, Lake, import_operational_logs, refresh_warehouse
+from brewfleet.plans.warehouse import (
+    FACT_TABLE,
+    LOG_TABLE,
+    Lake,
+    import_operational_logs,
+    refresh_warehouse,
+    reload_period,
+)
 from brewfleet.sources import sinks
 from builders import bronze, product, seeds
 
@@ -115,3 +122,33 @@ def test_growing_loads_into_created_tables(spark, data_root, tmp_folder):
     assert {(r["machine_id"], r["name"]) for r in lake.read("machine_names").collect()} == {(7, "Lobby"), (8, "Machine 8")}
     assert [r["machine_id"] for r in lake.read("quarantine_product").collect()] == [8]
     assert [(r["column_name"], r["value"]) for r in lake.read("oversized_readings").collect()] == [("press_final", 123456789012.0)]
+
+
+def test_reload_replaces_the_days_of_a_period_only(spark, tmp_folder):
+    # Made-up drinks on four days; afterwards the log is corrected by hand.
+    lake = Lake(spark, tmp_folder + "/lake")
+    changes = spark.createDataFrame([(7, "Lobby", "2024-01-01")], "machine_id int, machine_name string, changed_at string")
+    drinks = [product(ts=f"2024-03-0{day} 10:0{n}:00") for day in (1, 2, 3, 4) for n in range(3)]
+    silvers = {f: cleanse.silver(FEEDS[f], bronze(spark, f, drinks if f == "product" else [])) for f in ALL_FEEDS}
+    import_operational_logs(spark, lake, silvers, changes)
+    refresh_warehouse(spark, lake, seeds(spark))
+    before = {r["record_hash"]: r.asDict() for r in lake.read("fact_product").collect()}
+    assert len(before) == 12
+
+    log = lake.read("product_logs").where("date_id between 20240302 and 20240304").persist()
+    fixed = log.where("date_id = 20240302 or date_id = 20240304").withColumn(
+        "prod_type", F.when(F.minute("timestamp") == 0, 777).otherwise(F.col("prod_type")))
+    lake.replace_days(fixed.select(lake.read("product_logs").columns), "product_logs", [20240302, 20240303, 20240304])
+    assert lake.count("product_logs") == 9
+
+    for _ in range(2):  # a reload changes nothing the second time
+        found = reload_period(lake, seeds(spark), "2024-03-02", "2024-03-03")
+        assert sorted(map(tuple, found.collect())) == [("fact_product", 20240302, 3)]
+        after = {r["record_hash"]: r.asDict() for r in lake.read("fact_product").collect()}
+        changed = {h for h in after if after[h] != before[h]}
+        assert {before[h]["date_id"] for h in set(before) - set(after)} == {20240303}
+        assert [(after[h]["date_id"], after[h]["time_id"], after[h]["product_type_id"]) for h in changed] == [(20240302, 600, 777)]
+    assert lake.read_latest("dim_code").where("list_name = 'product_type' and code = 777").count() == 1
+
+    plan = lake.read_days("fact_product", [20240302])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_id" in plan and "20240302" in plan
