@@ -7,6 +7,7 @@ of what it sent, and sums the scores of its documents.  A run that stands in a t
 all documents is thus one row per chunk, not one per document.
 
 A document's own counts are taken off the totals, so it is scored by the rest of the corpus.
+Keys are dealt to partitions by range and sent as distances, which keeps the exchange small.
 """
 
 from __future__ import annotations
@@ -42,72 +43,97 @@ def grams(text: str, order: int) -> list[np.ndarray]:
     return runs
 
 
-def _summed(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys of some texts, and how often each occurs."""
-    found = [grams(t, order) for t in texts]
-    keys, counts = np.unique(np.concatenate([k for runs in found for k in runs]), return_counts=True)
-    n_words = sum(len(runs[0]) for runs in found)
-    return np.concatenate([_ALL, keys]), np.concatenate([[n_words], counts]).astype("<u8")
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers byte by byte: all lowest bytes, then the next ones, as far as any number reaches."""
+    layers = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    width = max(int(numbers.max()).bit_length() + 7 >> 3, 1) if len(numbers) else 1
+    return bytes([width]) + layers[:width].tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    numbers = np.zeros(((len(raw) - 1) // raw[0], 8), np.uint8)
+    numbers[:, :raw[0]] = np.frombuffer(raw, np.uint8, offset=1).reshape(raw[0], -1).T
+    return numbers.view("<u8").ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their distances, which take fewer bytes than the keys."""
+    return keys[:1].tobytes() + _packed(np.diff(keys))
+
 
+def _unpacked_keys(raw: bytes) -> np.ndarray:
+    return np.cumsum(np.concatenate([np.frombuffer(raw, "<u8", 1), _unpacked(raw[8:])]), dtype=np.uint64)
 
-def _parts(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order that brings keys of a partition together; the partitions; where each begins."""
-    at = ((keys >> np.uint64(1)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(at, kind="stable")
-    present, starts = np.unique(at[order], return_index=True)
-    return order, present, starts
+
+def _cuts(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The partitions that sorted keys belong to, and where each begins but the first."""
+    at = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    present, starts = np.unique(at, return_index=True)
+    return present.astype(np.int64), starts[1:]
 
 
 def _send(docs: DataFrame, parts: int, order: int) -> DataFrame:
     def send(texts: pa.Table) -> pa.Table:
-        keys, counts = _summed(texts["text"].to_pylist(), order)
-        by_part, present, starts = _parts(keys, parts)
-        pack = lambda values: pa.array([v.tobytes() for v in np.split(values[by_part], starts[1:])], pa.binary())
+        found = [grams(t, order) for t in texts["text"].to_pylist()]
+        n_words = sum(len(runs[0]) for runs in found)
+        keys, counts = np.unique(np.concatenate([k for runs in found for k in runs]), return_counts=True)
+        keys, counts = np.concatenate([_ALL, keys]), np.concatenate([[n_words], counts])
+        present, starts = _cuts(keys, parts)
+        pack = lambda packed, values: pa.array([packed(v) for v in np.split(values, starts)], pa.binary())
         return pa.table({"chunk": pa.array(np.full(len(present), texts["chunk"][0].as_py())), "part": pa.array(present),
-                         "keys": pack(keys), "counts": pack(counts)})
+                         "keys": pack(_packed_keys, keys), "counts": pack(_packed, counts)})
 
     return docs.groupBy("chunk").applyInArrow(send, SENT)
 
 
 def _add_up(sent: pa.Table) -> pa.Table:
     """The count table of one partition, joined to what each chunk asked for."""
-    raw = sent["keys"].to_pylist()
-    keys = np.frombuffer(b"".join(raw), "<u8")
-    counts = np.frombuffer(b"".join(sent["counts"].to_pylist()), "<u8")
-    distinct, place = np.unique(keys, return_inverse=True)
-    totals = np.bincount(place, counts, len(distinct)).astype("<u8")[place]
-    ends = np.cumsum([len(k) // 8 for k in raw])[:-1]
+    keys = [_unpacked_keys(raw) for raw in sent["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(raw) for raw in sent["counts"].to_pylist()])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)[place]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
     return pa.table({"chunk": sent["chunk"], "part": sent["part"],
-                     "totals": pa.array([t.tobytes() for t in np.split(totals, ends)], pa.binary())})
+                     "totals": pa.array([_packed(t) for t in np.split(totals, ends)], pa.binary())})
 
 
-def score_text(text: str, keys: np.ndarray, totals: np.ndarray, order: int) -> tuple[int, float, int]:
+def score_words(counts: list[np.ndarray], all_words: float) -> tuple[int, float, int]:
     """Words of a text, the sum of their log scores, and how many had to back off.
 
-    A word scores its share among all that follows the ``order`` - 1 words before it.  If the
-    rest of the corpus never has them together, its share after one word less counts, times the
-    backoff factor, and so on down to its own share; a word that stands nowhere else counts as
-    half an occurrence.
+    ``counts`` tells how often each word of the text, each pair and so on occurs in the rest of
+    the corpus, which has ``all_words`` words.  A word scores its share among all that follows
+    the words before it, as many as are counted.  If the rest of the corpus never has them
+    together, its share after one word less counts, times the backoff factor, and so on down to
+    its own share; a word that stands nowhere else counts as half an occurrence.
     """
-    runs = grams(text, order)
-    words = runs[0]
-    if not len(words):
+    shorter = counts[0]
+    if not len(shorter):
         return 0, 0.0, 0
-
-    def elsewhere(wanted: np.ndarray) -> np.ndarray:
-        distinct, place, own = np.unique(wanted, return_inverse=True, return_counts=True)
-        return (totals[np.searchsorted(keys, distinct)].astype(np.float64) - own)[place]
-
-    shorter = elsewhere(words)
-    scores = np.maximum(shorter, 0.5) / max(float(totals[0]) - len(words), 1.0)
-    backed_off = np.zeros(len(words), bool)
-    for n, run in enumerate(runs[1:len(words)], 1):
-        together = elsewhere(run)
+    scores = np.maximum(shorter, 0.5) / max(all_words, 1.0)
+    backed_off = np.zeros(len(shorter), bool)
+    for n, together in enumerate(counts[1:len(shorter)], 1):
         seen = together > 0
         scores[n:] = np.where(seen, together / np.maximum(shorter[:-1], 1), BACKOFF * scores[n:])
         backed_off[n:] = ~seen
         shorter = together
-    return len(words), float(np.log(scores).sum()), int(backed_off.sum())
+    return len(scores), float(np.log(scores).sum()), int(backed_off.sum())
+
+
+def _scores(texts: list[str], totals: np.ndarray, order: int) -> list[tuple[int, float, int]]:
+    """Score the texts of a chunk by the totals of its sorted distinct keys."""
+    found = [grams(t, order) for t in texts]
+    _, places = np.unique(np.concatenate([k for runs in found for k in runs]), return_inverse=True)
+    all_words, totals = float(totals[0]), totals[1:].astype(np.float64)
+    own, scored, at = np.zeros(len(totals)), [], 0
+    for runs in found:
+        ends = at + np.cumsum([0, *map(len, runs)])
+        here = places[ends[0]:ends[-1]]
+        np.add.at(own, here, 1.0)
+        elsewhere = totals[here] - own[here]
+        own[here] = 0
+        scored.append(score_words(np.split(elsewhere, ends[1:-1] - at), all_words - len(runs[0])))
+        at = ends[-1]
+    return scored
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -124,13 +150,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     totals = _send(dealt, parts, order).groupBy("part").applyInArrow(_add_up, TOTALS)
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        every = texts["text"].to_pylist()
-        keys, _ = _summed(every, order)
-        by_key, present, starts = _parts(keys, parts)
-        by_part = dict(zip(found["part"].to_pylist(), found["totals"].to_pylist(), strict=True))
-        sums = np.empty(len(keys), np.uint64)
-        sums[by_key] = np.frombuffer(b"".join(by_part[p] for p in present.tolist()), "<u8")
-        n_words, scores, backed_off = zip(*(score_text(t, keys, sums, order) for t in every), strict=True)
+        by_part = sorted(zip(found["part"].to_pylist(), found["totals"].to_pylist(), strict=True))
+        sums = np.concatenate([_unpacked(raw) for _, raw in by_part])
+        n_words, scores, backed_off = zip(*_scores(texts["text"].to_pylist(), sums, order), strict=True)
         return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(n_words, pa.int64()),
                          "log_score": pa.array(scores, pa.float64()), "backed_off": pa.array(backed_off, pa.int64())})
 
