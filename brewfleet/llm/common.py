@@ -24,16 +24,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """A stored table with a number for every row, in ``_row``: its file's rank and its place there.
+def _placed(docs: DataFrame, content: Column) -> DataFrame:
+    """(doc, _row): some content of every row of a stored table, and the row's number.
 
-    Such a number names the same row in every scan.  ``monotonically_increasing_id`` follows
-    how a scan splits the files, which changes with the cores at hand.
+    The number is made of the rank of the row's file and its place there, so it names the same row
+    in every scan.  ``monotonically_increasing_id`` follows how a scan splits the files,
+    which changes with the cores at hand.  File names are few beside rows, and Spark's
+    driver holds them for every table that it reads.
     """
+    placed = docs.select(content.alias("doc"), F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("place"))
     files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
-    ranks = docs.sparkSession.createDataFrame([(f, n << 40) for n, f in enumerate(files)], "_file string, _first long")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    return placed.join(F.broadcast(ranks), "_file").select(*docs.columns, (F.col("_first") + F.col("_place")).alias("_row"))
+    ranks = docs.sparkSession.createDataFrame([(f, n << 40) for n, f in enumerate(files)], "file string, first long")
+    return placed.join(F.broadcast(ranks), "file").select("doc", (F.col("first") + F.col("place")).alias("_row"))
+
+
+def numbered(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a stored table, with a number for every row in ``_row``."""
+    return _placed(docs, F.struct(*columns)).select("doc.*", "_row")
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """A stored table without the rows whose numbers are in ``_row``; all its columns stay, whatever their names."""
+    return _placed(docs, F.struct("*")).join(rows, "_row", "left_anti").select("doc.*")
 
 
 def whole_text(text: str | Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.types import BinaryType
 
-from brewfleet.llm.common import numbered, read_documents, stored, whole_text
+from brewfleet.llm.common import numbered, read_documents, stored, whole_text, without_rows
 
 DIGESTS_PER_BUCKET = 4096
 SPREAD = 1.5  # bits per remaining digest and level of the cascade
@@ -45,7 +45,7 @@ def digest_rows(docs: DataFrame) -> DataFrame:
 
     ``docs`` must be a stored table: its rows are numbered by their place in it.
     """
-    return numbered(docs).select("doc_id", F.col("_row").alias("row"),
+    return numbered(docs, "doc_id", "text").select("doc_id", F.col("_row").alias("row"),
                                  text_digest(whole_text("text").cast("binary")).alias("digest"))
 
 
@@ -193,7 +193,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The stored table without its repeated texts; one row of each text stays, unchanged."""
     repeats = find_copies(docs).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return numbered(docs).join(repeats, "_row", "left_anti").select(*docs.columns)
+    return without_rows(docs, repeats)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

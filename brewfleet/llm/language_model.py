@@ -146,7 +146,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // BYTES_PER_PART + 1
     chunk = F.shiftright("_row", CHUNK_BITS).alias("chunk")
-    dealt = numbered(docs).select(chunk, F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
+    dealt = numbered(docs, "doc_id", "text").select(chunk, F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
     totals = _send(dealt, parts, order).groupBy("part").applyInArrow(_add_up, TOTALS)
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:

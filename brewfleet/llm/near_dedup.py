@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brewfleet.llm.common import numbered, read_documents, stored, whole_text
+from brewfleet.llm.common import numbered, read_documents, stored, whole_text, without_rows
 from brewfleet.llm.components import components
 from brewfleet.llm.shingles import band_keys, near, shingle_set
 
@@ -51,7 +51,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                  pa.array(bands, pa.list_(pa.int64()))],
                 names=["doc_id", "row", "n_shingles", "same", "bands"])
 
-    rows = numbered(docs).select(F.col("doc_id").cast("long"), F.col("_row").alias("row"),
+    rows = numbered(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), F.col("_row").alias("row"),
                                  whole_text("text").alias("text"))
     return rows.mapInArrow(sign, SIGNED)
 
@@ -141,7 +141,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes = signed.where("same is not null").groupBy("same").agg(F.min("row").alias("row"), F.min_by("bands", "row").alias("bands"))
     buckets = stored(shared_buckets(classes), "hubs")
     involved = buckets.select("row").distinct()
-    every = numbered(docs).select(F.col("_row").alias("row"), whole_text("text").alias("text"))
+    every = numbered(docs, "text").select(F.col("_row").alias("row"), whole_text("text").alias("text"))
     # Always a merge join: whether Spark could broadcast the rows would depend on the size of the corpus.
     texts = stored(every.join(involved.hint("merge"), "row"), "candidate-texts")
     first = stored(compare(buckets.where("row != hub").select("hub", "row").distinct(), texts, percent), "compared")
@@ -164,7 +164,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The stored table with one document of each group of near copies, unchanged."""
     others = near_copies(docs, percent).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return numbered(docs).join(others, "_row", "left_anti").select(*docs.columns)
+    return without_rows(docs, others)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def pack(pieces: np.ndarray, permitted: tuple[int, ...] = LENGTHS) -> tuple[np.n
 
 def cut(docs: DataFrame, longest: int) -> DataFrame:
     """(row, piece, start, length) of the pieces of every text; empty texts have none."""
-    rows = numbered(docs).select(F.col("_row").alias("row"), "doc_id",
+    rows = numbered(docs, "doc_id", "text").select(F.col("_row").alias("row"), "doc_id",
                                  F.length(whole_text("text")).alias("n")).where("n > 0")
     numbers = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / longest).cast("int"))
     start = F.col("piece") * longest
@@ -134,7 +134,7 @@ def pack_texts(docs: DataFrame, permitted: tuple[int, ...] = LENGTHS) -> DataFra
     of ``text`` where it begins, counted from 0, in ``starts``.  A sequence holds at most
     the longest permitted length, so building it needs little memory.
     """
-    texts = numbered(docs).select(F.col("_row").alias("row"), "text")
+    texts = numbered(docs, "text").select(F.col("_row").alias("row"), "text")
     pieces = plan_sequences(docs, permitted).join(texts, "row").select(
         "pack", "bin", "bin_length", F.struct("bin_start", "doc_id", F.substring(
             F.col("text"), F.col("start") + 1, F.col("length")).alias("text")).alias("piece"))

@@ -116,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Q
     """
     known = labels.select("doc_id", "quality").where("doc_id is not null and quality in (0, 1)")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    found = docs.join(F.broadcast(chosen), "doc_id").select(
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", _counted_parts(whole_text("text")).alias("parts"))
     examples = []
     for row in sorted(found.toLocalIterator(), key=lambda r: (r["doc_id"], r["quality"])):
@@ -146,7 +146,11 @@ def fit_corpus(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, unchanged."""
+    """The documents that the classifier accepts, unchanged.
+
+    Null and empty texts get the score of a text without any parts, repeated rows are judged one by
+    one, and an empty table stays empty.
+    """
     return docs.where(score_column(fit_corpus(docs, labels)) >= ACCEPTED)
 
 

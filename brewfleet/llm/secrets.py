@@ -12,6 +12,8 @@ All work stays inside the row with built-in functions, so nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ KINDS = ["assign", "access", "hex", "account", "token", "endpoint"]
 MIN_VALUE = 8
 SCOPE = 300  # parts at most this many characters apart share a scope
 MASK = "[SECRET]"
+FOLDED = 256  # numbers of a list folded at a time
+BLOCK = 1000  # characters
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -38,28 +42,45 @@ def _none() -> Column:
     return F.array().cast(_SPANS)
 
 
+def _fold(numbers: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``start``, and then each number combined with all before it."""
+    return F.aggregate(numbers, F.array(start), lambda done, x: F.array_append(done, combine(F.get(done, F.size(done) - 1), x)))
+
+
+def _running(numbers: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it (sum, maximum).
+
+    A list that grows is copied at every step, so blocks of bounded length are folded, then their ends.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / FOLDED).cast("int")), lambda b: F.slice(
+        _fold(F.slice(numbers, b * FOLDED + 1, F.lit(FOLDED)), start, combine), F.lit(2), F.lit(FOLDED)))
+
+    def join(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.coalesce(F.get(block, F.size(block) - 1), start))
+        moved = F.zip_with(blocks, F.slice(_fold(ends, start, combine), F.lit(1), F.size(blocks)),
+                           lambda block, before: F.transform(block, lambda x: combine(x, before)))
+        return F.flatten(moved)
+
+    # A one-element array binds the blocks to a name, so that they are folded once.
+    return F.when(F.size(numbers) > 0, F.transform(F.array(blocks), join)[0]).otherwise(numbers)
+
+
 def find_spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Leftmost non-overlapping matches of a pattern, as (start, kind, end) in characters.
 
-    Each match is taken together with the text since the one before it, whose length
-    gives its position.  ``keep`` tells from a match's text whether it counts.
+    Each match is taken together with the text since the one before it; the lengths of
+    all these pieces add up to its position.  ``keep`` tells from a match's text whether it counts.
     """
-    chained = F.lit(rf"(?s)\G(.*?)({pattern})")
-    pieces = F.arrays_zip(F.regexp_extract_all(text, chained, F.lit(1)).alias("gap"),
-                          F.regexp_extract_all(text, chained, F.lit(2)).alias("hit"))
+    chained = F.lit(rf"(?s)\G.*?({pattern})")
+    lengths = F.transform(F.regexp_extract_all(text, chained, F.lit(0)), F.length)
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["hit"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        spans = F.array_append(done["spans"], span)
-        if keep is not None:
-            spans = F.when(keep(piece["hit"]), spans).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.cast(_SPANS).alias("spans"))
+    def span(end: Column, hit: Column) -> Column:
+        counts = F.lit(True) if keep is None else keep(hit)
+        return F.when(counts, F.struct((end - F.length(hit)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
+                                       end.alias("end")))
 
-    start = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
-    found = F.aggregate(pieces, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(_none())
+    found = F.zip_with(_running(lengths, F.lit(0), lambda a, b: a + b), F.regexp_extract_all(text, chained, F.lit(1)), span)
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: s.isNotNull()).cast(_SPANS)).otherwise(_none())
 
 
 def _scopes(spans: Column) -> Column:
@@ -72,7 +93,54 @@ def _scopes(spans: Column) -> Column:
 
 
 def _linked(weak: Column, scopes: Column) -> Column:
-    return F.filter(weak, lambda s: F.arrays_overlap(_scopes(F.array(s)), scopes))
+    """The weak parts that share a scope with those given.
+
+    Parts and scopes are sorted together.  The last scope up to a part's second one is then
+    the running maximum, and the part is linked if that is one of its two.
+    """
+    def event(at: Column, span: Column) -> Column:
+        return F.struct(at.cast("long").alias("at"), span.cast("struct<start:int,kind:int,end:int>").alias("span"))
+
+    events = F.array_sort(F.concat(F.transform(scopes, lambda s: event(s, F.lit(None))), F.transform(
+        weak, lambda s: event(F.floor(s["start"] / F.lit(SCOPE)) + 1, s))), _scopes_first)
+    last = _running(F.transform(events, lambda e: F.when(e["span"].isNull(), e["at"]).otherwise(-2)),
+                    F.lit(-2).cast("long"), F.greatest)
+    linked = F.zip_with(events, last, lambda e, scope: F.when(scope >= e["at"] - 1, e["span"]))
+    return F.when(F.size(weak) > 0, F.filter(linked, lambda s: s.isNotNull())).otherwise(_none())
+
+
+def _scopes_first(a: Column, b: Column) -> Column:
+    def order(e: Column) -> Column:
+        return e["at"] * 2 + e["span"].isNotNull().cast("long")
+
+    return F.signum(order(a) - order(b)).cast("int")
+
+
+def _scanned(docs: DataFrame) -> DataFrame:
+    """(doc, base, spans): every row as it is, its base spans and all its spans."""
+    long_value = lambda hit: F.length(F.regexp_extract(hit, ASSIGNED_VALUE, 1)) >= MIN_VALUE
+    texts = docs.select(F.struct("*").alias("doc"), whole_text("text").alias("text"))
+    text = F.col("text")
+    found = texts.withColumns({
+        "assign": find_spans(text, ASSIGN, "assign", long_value),
+        "access": find_spans(text, ACCESS, "access"),
+        "hex": find_spans(text, HEX, "hex"),
+        "account": find_spans(text, ACCOUNT, "account"),
+    })
+    # Bare tokens and endpoints need an identifier beside them, so only texts with one are searched.
+    named = (F.size("access") > 0) | (F.size("account") > 0)
+    parts = found.withColumns({
+        "token": F.when(named, find_spans(text, TOKEN, "token")).otherwise(_none()),
+        "endpoint": F.when(named, find_spans(text, ENDPOINT, "endpoint")).otherwise(_none()),
+        "ids": F.when(named, _scopes(F.concat("access", "account"))).otherwise(F.array().cast("array<bigint>")),
+    })
+    tokens = parts.withColumn("token", _linked(F.col("token"), F.col("ids")))
+    secrets = tokens.withColumn("secrets", _scopes(F.concat("assign", "hex", "token")))
+    both = F.array_intersect("ids", "secrets")
+    spans = F.concat("assign", "access", "hex", "token", _linked(F.col("account"), F.col("secrets")),
+                     _linked(F.col("endpoint"), both))
+    return secrets.select("doc", F.array_sort(F.concat("assign", "access", "hex")).alias("base"),
+                          F.array_sort(spans).alias("spans"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -81,53 +149,43 @@ def scan(docs: DataFrame) -> DataFrame:
     Both are arrays of (start, kind, end), sorted, positions in characters and the end
     excluded; ``kind`` is a place in ``KINDS``.  ``secret_spans`` also has the linked
     parts: an account with a secret in scope, a bare token with an account or key id
-    in scope, an endpoint with both.  Null and empty texts have no spans.
+    in scope, an endpoint with both.  Null and empty texts have no spans.  Columns that already have
+    these two names are replaced, all others stay.
     """
-    text = whole_text("text")
-    long_value = lambda hit: F.length(F.regexp_extract(hit, ASSIGNED_VALUE, 1)) >= MIN_VALUE
-    found = docs.withColumns({
-        "_assign": find_spans(text, ASSIGN, "assign", long_value),
-        "_access": find_spans(text, ACCESS, "access"),
-        "_hex": find_spans(text, HEX, "hex"),
-        "_account": find_spans(text, ACCOUNT, "account"),
-    })
-    # Bare tokens and endpoints need an identifier beside them, so only texts with one are searched.
-    named = (F.size("_access") > 0) | (F.size("_account") > 0)
-    parts = found.withColumns({
-        "_token": F.when(named, find_spans(text, TOKEN, "token")).otherwise(_none()),
-        "_endpoint": F.when(named, find_spans(text, ENDPOINT, "endpoint")).otherwise(_none()),
-        "_ids": F.when(named, _scopes(F.concat("_access", "_account"))).otherwise(F.array().cast("array<bigint>")),
-    })
-    tokens = parts.withColumn("_token", _linked(F.col("_token"), F.col("_ids")))
-    secrets = tokens.withColumn("_secrets", _scopes(F.concat("_assign", "_hex", "_token")))
-    both = F.array_intersect("_ids", "_secrets")
-    spans = F.concat("_assign", "_access", "_hex", "_token", _linked(F.col("_account"), F.col("_secrets")),
-                     _linked(F.col("_endpoint"), both))
-    return secrets.withColumns({
-        "base_spans": F.array_sort(F.concat("_assign", "_access", "_hex")),
-        "secret_spans": F.array_sort(spans),
-    }).select(*docs.columns, "base_spans", "secret_spans")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("base_spans", "secret_spans")]
+    return _scanned(docs).select(*kept, F.col("base").alias("base_spans"), F.col("spans").alias("secret_spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by a mask; overlapping spans become one."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        pieces = F.when(fresh, F.concat(done["pieces"], F.array(gap, F.lit(MASK)))).otherwise(done["pieces"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), pieces.alias("pieces"))
+    """The text with every span replaced by a mask; overlapping spans become one.
+
+    The text is cut into blocks, so that taking a piece doesn't count characters from its beginning.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+        return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % BLOCK + 1, end - start)
+
+    def fill(held: Column) -> Column:
+        blocks, spans, ends = held["blocks"], held["spans"], held["ends"]
+
+        def gap(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.when(span["start"] >= before, F.concat(piece(blocks, before, span["start"]), F.lit(MASK))).otherwise("")
+
+        last = F.get(ends, F.size(ends) - 1)
+        return F.concat(F.array_join(F.transform(spans, gap), ""), piece(blocks, last, held["length"]))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    whole = F.aggregate(spans, start, step,
-                        lambda done: F.concat(F.array_join(done["pieces"], ""),
-                                              F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    ends = _running(F.transform(spans, lambda s: s["end"]), F.lit(0), F.greatest)
+    held = F.array(F.struct(blocks.alias("blocks"), spans.alias("spans"), ends.alias("ends"), F.length(text).alias("length")))
+    return F.when(F.size(spans) > 0, F.transform(held, fill)[0]).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with their secrets masked; texts without any stay as they are."""
-    found = scan(docs)
-    return found.withColumn("text", masked(F.col("text"), F.col("secret_spans"))).select(*docs.columns)
+    """The documents with their secrets masked; texts without any and all other columns stay as they are."""
+    text = masked(F.col("doc.text"), F.col("spans"))
+    return _scanned(docs).select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def _as_text(spans: Column) -> Column:
