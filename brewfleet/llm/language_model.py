@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from brewfleet.llm.common import numbered, read_documents, whole_text
 BACKOFF = 0.4
 ORDER = 3  # words in the longest runs counted
 CHUNK_BITS = 11  # 2048 successive documents of a file are one chunk
-BYTES_PER_PART = 16 * 2**20  # text per partition of the count tables
+BYTES_PER_PART = 6 * 2**20  # text per partition of the count tables
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ALL = np.zeros(1, np.uint64)  # the key that counts all words
 
@@ -47,12 +48,13 @@ def _packed(numbers: np.ndarray) -> bytes:
     """Whole numbers byte by byte: all lowest bytes, then the next ones, as far as any number reaches."""
     layers = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
     width = max(int(numbers.max()).bit_length() + 7 >> 3, 1) if len(numbers) else 1
-    return bytes([width]) + layers[:width].tobytes()
+    return bytes([width]) + zstandard.compress(layers[:width].tobytes(), 1)
 
 
 def _unpacked(raw: bytes) -> np.ndarray:
-    numbers = np.zeros(((len(raw) - 1) // raw[0], 8), np.uint8)
-    numbers[:, :raw[0]] = np.frombuffer(raw, np.uint8, offset=1).reshape(raw[0], -1).T
+    layers = np.frombuffer(zstandard.decompress(raw[1:]), np.uint8).reshape(raw[0], -1)
+    numbers = np.zeros((layers.shape[1], 8), np.uint8)
+    numbers[:, :raw[0]] = layers.T
     return numbers.view("<u8").ravel()
 
 
