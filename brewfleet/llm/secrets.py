@@ -42,6 +42,11 @@ def _none() -> Column:
     return F.array().cast(_SPANS)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), lambda v: use(v))[0]
+
+
 def _fold(numbers: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """``start``, and then each number combined with all before it."""
     return F.aggregate(numbers, F.array(start), lambda done, x: F.array_append(done, combine(F.get(done, F.size(done) - 1), x)))
@@ -52,17 +57,17 @@ def _running(numbers: Column, start: Column, combine: Callable[[Column, Column],
 
     A list that grows is copied at every step, so blocks of bounded length are folded, then their ends.
     """
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / FOLDED).cast("int")), lambda b: F.slice(
-        _fold(F.slice(numbers, b * FOLDED + 1, F.lit(FOLDED)), start, combine), F.lit(2), F.lit(FOLDED)))
+    def fold(numbers: Column) -> Column:
+        last = F.floor((F.size(numbers) - 1) / FOLDED).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(_fold(F.slice(
+            numbers, b * FOLDED + 1, F.lit(FOLDED)), start, combine), F.lit(2), F.lit(FOLDED)))
 
     def join(blocks: Column) -> Column:
         ends = F.transform(blocks, lambda block: F.coalesce(F.get(block, F.size(block) - 1), start))
-        moved = F.zip_with(blocks, F.slice(_fold(ends, start, combine), F.lit(1), F.size(blocks)),
-                           lambda block, before: F.transform(block, lambda x: combine(x, before)))
-        return F.flatten(moved)
+        return F.flatten(F.zip_with(blocks, F.slice(_fold(ends, start, combine), F.lit(1), F.size(blocks)),
+                                    lambda block, before: F.transform(block, lambda x: combine(x, before))))
 
-    # A one-element array binds the blocks to a name, so that they are folded once.
-    return F.when(F.size(numbers) > 0, F.transform(F.array(blocks), join)[0]).otherwise(numbers)
+    return _once(_once(numbers, fold), join)
 
 
 def find_spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
@@ -103,10 +108,14 @@ def _linked(weak: Column, scopes: Column) -> Column:
 
     events = F.array_sort(F.concat(F.transform(scopes, lambda s: event(s, F.lit(None))), F.transform(
         weak, lambda s: event(F.floor(s["start"] / F.lit(SCOPE)) + 1, s))), _scopes_first)
-    last = _running(F.transform(events, lambda e: F.when(e["span"].isNull(), e["at"]).otherwise(-2)),
-                    F.lit(-2).cast("long"), F.greatest)
-    linked = F.zip_with(events, last, lambda e, scope: F.when(scope >= e["at"] - 1, e["span"]))
-    return F.when(F.size(weak) > 0, F.filter(linked, lambda s: s.isNotNull())).otherwise(_none())
+
+    def link(events: Column) -> Column:
+        last = _running(F.transform(events, lambda e: F.when(e["span"].isNull(), e["at"]).otherwise(-2)),
+                        F.lit(-2).cast("long"), F.greatest)
+        linked = F.zip_with(events, last, lambda e, scope: F.when(scope >= e["at"] - 1, e["span"]))
+        return F.filter(linked, lambda s: s.isNotNull())
+
+    return F.when(F.size(weak) > 0, _once(events, link)).otherwise(_none())
 
 
 def _scopes_first(a: Column, b: Column) -> Column:
@@ -178,8 +187,8 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, gap), ""), piece(blocks, last, held["length"]))
 
     ends = _running(F.transform(spans, lambda s: s["end"]), F.lit(0), F.greatest)
-    held = F.array(F.struct(blocks.alias("blocks"), spans.alias("spans"), ends.alias("ends"), F.length(text).alias("length")))
-    return F.when(F.size(spans) > 0, F.transform(held, fill)[0]).otherwise(text)
+    held = F.struct(blocks.alias("blocks"), spans.alias("spans"), ends.alias("ends"), F.length(text).alias("length"))
+    return F.when(F.size(spans) > 0, _once(held, fill)).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
