@@ -45,16 +45,25 @@ def grams(text: str, order: int) -> list[np.ndarray]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers byte by byte: all lowest bytes, then the next ones, as far as any number reaches."""
+    """Whole numbers byte by byte: all lowest bytes, then the next ones, as far as any number reaches.
+
+    Each layer is compressed apart, since low bytes are random and high ones are not.
+    """
     layers = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
     width = max(int(numbers.max()).bit_length() + 7 >> 3, 1) if len(numbers) else 1
-    return bytes([width]) + zstandard.compress(layers[:width].tobytes(), 1)
+    frames = [zstandard.compress(layer.tobytes(), 1) for layer in layers[:width]]
+    return b"".join(len(frame).to_bytes(4, "little") + frame for frame in frames)
 
 
 def _unpacked(raw: bytes) -> np.ndarray:
-    layers = np.frombuffer(zstandard.decompress(raw[1:]), np.uint8).reshape(raw[0], -1)
-    numbers = np.zeros((layers.shape[1], 8), np.uint8)
-    numbers[:, :raw[0]] = layers.T
+    layers, at = [], 0
+    while at < len(raw):
+        end = at + 4 + int.from_bytes(raw[at:at + 4], "little")
+        layers.append(np.frombuffer(zstandard.decompress(raw[at + 4:end]), np.uint8))
+        at = end
+    numbers = np.zeros((len(layers[0]), 8), np.uint8)
+    for n, layer in enumerate(layers):
+        numbers[:, n] = layer
     return numbers.view("<u8").ravel()
 
 
