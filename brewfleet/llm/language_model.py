@@ -23,7 +23,7 @@ from brewfleet.llm.common import numbered, read_documents, whole_text
 
 BACKOFF = 0.4
 ORDER = 3  # words in the longest runs counted
-CHUNK_BITS = 11  # 2048 successive documents of a file are one chunk
+CHUNK_BITS = 12  # 4096 successive documents of a file are one chunk
 BYTES_PER_PART = 6 * 2**20  # text per partition of the count tables
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ALL = np.zeros(1, np.uint64)  # the key that counts all words
