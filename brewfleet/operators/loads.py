@@ -160,6 +160,14 @@ def reload_rinse_log(silver: DataFrame, existing: DataFrame | None = None) -> Da
         assign_ids(new, "record_hash", max_id(existing)).select(*columns))
 
 
+def add_rinse_rows(silver: DataFrame, existing: DataFrame | None, last_id: int) -> DataFrame:
+    """Rinse log rows of the records that the log lacks, with ids above last_id."""
+    rows = loadable("rinse", silver).select(*FEEDS["rinse"].silver_columns, "record_hash")
+    if existing is not None:
+        rows = rows.join(existing.select("record_hash"), "record_hash", "left_anti")
+    return assign_ids(rows, "record_hash", last_id).select(*log_columns("rinse"))
+
+
 def silver_machine_ids(silvers: list[DataFrame]) -> DataFrame:
     """Distinct machine ids across silver feeds (partial aggregation per feed)."""
     ids = None

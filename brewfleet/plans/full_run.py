@@ -17,7 +17,8 @@ from brewfleet.feeds import BRONZE_TABLE, FEEDS
 from brewfleet.operators import cleanse, loads
 from brewfleet.plans.ingest import ingest_new_files, ledger_of
 from brewfleet.plans.silver_job import run_silver
-from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, Lake, import_operational_logs, refresh_warehouse
+from brewfleet.plans.warehouse import (FACT_TABLE, LOG_TABLE, Lake, import_operational_logs, refresh_warehouse,
+                                       require_loaded)
 
 FINISHED = "finished_steps"
 
@@ -58,17 +59,12 @@ class FullRun:
         run_silver(self.spark, feed, self.bronze(feed), self.lake.root, self.run_date)
         self.lake.changed(f"silver_{feed}")
 
-    def _loaded(self, report: list[tuple], error: int) -> None:
-        failed = [(row[0], row[error]) for row in report if row[error] not in (None, "ok")]
-        if failed:  # so that the step counts as unfinished
-            raise RuntimeError(f"not loaded: {failed}")
-
     def load_logs(self) -> None:
         silvers = {f: self.lake.read(f"silver_{f}") for f in FEEDS}
-        self._loaded(import_operational_logs(self.spark, self.lake, silvers, self.tables("machine_changes")), 4)
+        require_loaded(import_operational_logs(self.spark, self.lake, silvers, self.tables("machine_changes")), 4)
 
     def refresh(self) -> None:
-        self._loaded(refresh_warehouse(self.spark, self.lake, self.tables("code_seeds")), 2)
+        require_loaded(refresh_warehouse(self.spark, self.lake, self.tables("code_seeds")), 2)
 
     def steps(self) -> list[tuple[str, Callable[[], object]]]:
         return [("bronze", self.take_files),

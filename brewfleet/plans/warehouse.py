@@ -14,7 +14,7 @@ and a reload replaces the days of its period and no other.
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,17 +87,19 @@ class Lake:
         self.changed(name)
 
     # Tables stored by day.
-    def _by_day(self, df: DataFrame, path: str, n_days: int, mode: str) -> None:
+    def _by_day(self, df: DataFrame, path: str, n_days: int, mode: str, spread_by: str = "record_hash") -> None:
         """Write rows into one folder per day, by as many tasks as a shuffle has, however few days there are."""
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        part_of_day = F.pmod(F.xxhash64("record_hash"), F.lit(-(-tasks // max(n_days, 1))))
+        part_of_day = F.pmod(F.xxhash64(spread_by), F.lit(-(-tasks // max(n_days, 1))))
         (df.repartition(tasks, DAY, part_of_day).write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY).parquet(path))
         if not has_data(self.spark, path):
             df.limit(0).write.mode("append").parquet(path)  # tells the schema of a table without days
 
     def append_days(self, df: DataFrame, name: str, n_days: int) -> None:
-        self._by_day(df, self.path(name), n_days, "append")
+        """Append rows to a table stored by day, or to its latest version if it has any."""
+        versions = self._versions(name)
+        self._by_day(df, f"{self.path(name)}/{versions[-1]}" if versions else self.path(name), n_days, "append")
         self.changed(name)
 
     def read_days(self, name: str, days: list[int]) -> DataFrame | None:
@@ -112,13 +114,14 @@ class Lake:
             return self.spark.createDataFrame([], f"{DAY} int, n long")
         return df.groupBy(F.col(DAY).cast("int").alias(DAY)).agg(F.count(F.lit(1)).alias("n"))
 
-    def replace_days(self, df: DataFrame, name: str, days: list[int]) -> None:
+    def replace_days(self, df: DataFrame, name: str, days: list[int], spread_by: str = "record_hash") -> None:
         """Replace the rows of some days by those of df, which has no others.
 
-        Each day is swapped as a whole, so a stopped run can be repeated.
+        Each day is swapped as a whole, so a stopped run can be repeated.  spread_by: the column
+        whose values spread a day over tasks.
         """
         had = [r[0] for r in self.day_counts(name).where(F.col(DAY).isin(days)).select(DAY).collect()]
-        self._by_day(df, self.path(name), len(days), "overwrite")
+        self._by_day(df, self.path(name), len(days), "overwrite", spread_by)
         left = {r[0] for r in df.select(DAY).distinct().collect()}
         for day in sorted(set(had) - left):  # days that lose all their rows
             df.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{DAY}={day}")
@@ -165,15 +168,20 @@ def dated(feed: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn(DAY, calendar_date_id(F.col(FEEDS[feed].event_time)))
 
 
-def _load_log(lake: Lake, feed: str, silver: DataFrame) -> None:
-    """Load one log; a keyed one is compared with what it holds on the days of the new rows alone."""
+def load_log(lake: Lake, feed: str, silver: DataFrame, reload_rinse: bool = True) -> None:
+    """Load one log, comparing silver rows with what it holds on their days alone.
+
+    The rinse log is rebuilt from silver; with reload_rinse=False, silver holds only some rows,
+    and those whose record the log lacks are added.
+    """
     table = LOG_TABLE[feed]
     days = [r[0] for r in dated(feed, loads.loadable(feed, silver)).select(DAY).distinct().collect()]
     stored = lake.read(table)
-    if feed == "rinse":
+    if feed == "rinse" and reload_rinse:
         lake.write_version(dated(feed, loads.reload_rinse_log(silver, stored)), table, len(days))
     else:
-        new = loads.load_keyed_log(feed, silver, lake.read_days(table, days), loads.max_id(stored))
+        load = loads.add_rinse_rows if feed == "rinse" else partial(loads.load_keyed_log, feed)
+        new = load(silver, lake.read_days(table, days), loads.max_id(stored))
         lake.append_days(dated(feed, new), table, len(days))
 
 
@@ -185,11 +193,11 @@ def ensure_machine_names(lake: Lake, machine_changes: DataFrame) -> DataFrame:
 
 
 def import_operational_logs(spark: SparkSession, lake: Lake, silvers: dict[str, DataFrame],
-                            machine_changes: DataFrame) -> list[tuple]:
+                            machine_changes: DataFrame, reload_rinse: bool = True) -> list[tuple]:
     """Register machines, then load the four logs; one report row per table.
 
     Returns (table_name, rows_read, rows_inserted, rows_quarantined, error) tuples;
-    a failing table does not stop the others.
+    a failing table does not stop the others.  reload_rinse: see load_log.
     """
     report = []
     try:
@@ -211,8 +219,8 @@ def import_operational_logs(spark: SparkSession, lake: Lake, silvers: dict[str,
             refused = loads.quarantined(feed, silver)
             quarantined = refused.count()
             lake.store_new(refused, f"quarantine_{feed}", ["record_hash"])
-            before = 0 if feed == "rinse" else lake.count(table)
-            _load_log(lake, feed, silver)
+            before = 0 if feed == "rinse" and reload_rinse else lake.count(table)
+            load_log(lake, feed, silver, reload_rinse)
             inserted = lake.count(table) - before
             report.append((table, read_n, inserted, quarantined, None))
         except Exception as e:
@@ -220,6 +228,13 @@ def import_operational_logs(spark: SparkSession, lake: Lake, silvers: dict[str,
     return report
 
 
+def require_loaded(report: list[tuple], error: int) -> None:
+    """Fail if a report names a table that did not load; error is the place of its status."""
+    failed = [(row[0], row[error]) for row in report if row[error] not in (None, "ok")]
+    if failed:
+        raise RuntimeError(f"not loaded: {failed}")
+
+
 REPORT_SCHEMA = ("table_name string, rows_read bigint, rows_inserted bigint, "
                  "rows_quarantined bigint, error string")
 

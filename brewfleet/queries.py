@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewfleet.feeds import FEEDS
+from brewfleet.feeds import BRONZE_TABLE, FEEDS
 from brewfleet.operators import cleanse, dimensions, features, forecast, integrity, loads, quality, reports
 from brewfleet.plans.forecasting import FeatureRun
 from brewfleet.plans.star import ALL_FEEDS, Star
@@ -21,7 +21,7 @@ from brewfleet.plans.warehouse import import_operational_logs as import_logs
 from brewfleet.plans.warehouse import refresh_warehouse as refresh
 from brewfleet.plans.warehouse import reload_period as reload_days
 from brewfleet.sources import landing, sinks
-from brewfleet.sources.tables import new_run_dir
+from brewfleet.sources.tables import new_run_dir, prepare_session, read_table
 
 # Default parameters of the parameterised jobs.
 CUTOFF = "2024-06-15"
@@ -589,15 +589,20 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{root}/lake", f"{root}/checkpoint"
 
 
-def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze product rows read as a stream and cleansed into silver once per record."""
+def _streamed_silver(spark: SparkSession, data_dir: str, feed: str, lake: str, checkpoint: str) -> DataFrame:
     from brewfleet.streaming import jobs
     from brewfleet.streaming.batches import stream_table
 
-    s = Star(spark, data_dir)
-    lake, ckpt = _stream_dirs(spark, "stream_silver")
-    src = stream_table(spark, data_dir, "bronze_product", s.bronze("product").schema)
-    return jobs.stream_silver(spark, src, lake, ckpt, "product")
+    table = BRONZE_TABLE[feed]
+    src = stream_table(spark, data_dir, table, read_table(spark, data_dir, table).schema)
+    return jobs.stream_silver(spark, src, lake, f"{checkpoint}/silver_{feed}", feed)
+
+
+def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze product rows read as a stream and cleansed into silver once per record."""
+    prepare_session(spark)
+    silver = _streamed_silver(spark, data_dir, "product", *_stream_dirs(spark, "stream_silver"))
+    return cleanse.silver_output(FEEDS["product"], silver).drop("source_file")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -612,22 +617,25 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze product rows as a stream, kept as current 5-minute buckets of the product log."""
+    """The product log followed as a stream, kept as current 5-minute buckets."""
     from brewfleet.streaming import jobs
-    from brewfleet.streaming.batches import stream_table
+    from brewfleet.streaming.batches import follow
 
-    s = Star(spark, data_dir)
-    lake, ckpt = _stream_dirs(spark, "stream_features")
-    src = stream_table(spark, data_dir, "bronze_product", s.bronze("product").schema)
-    return jobs.stream_features(spark, src, lake, ckpt)
+    prepare_session(spark)
+    root, ckpt = _stream_dirs(spark, "stream_features")
+    lake = Lake(spark, root)
+    silver = _streamed_silver(spark, data_dir, "product", root, ckpt)
+    log = jobs.stream_log(follow(silver, lake.path("silver_product")), lake, f"{ckpt}/log")
+    return jobs.stream_features(follow(log, lake.path("product_logs")), lake, f"{ckpt}/features")
 
 
 def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four bronze feeds as streams, kept current in the logs and the star schema."""
+    """The silver rows of the four feeds as one stream, kept current in the logs and the star schema."""
     from brewfleet.streaming import jobs
-    from brewfleet.streaming.batches import stream_table
+    from brewfleet.streaming.batches import follow
 
     s = Star(spark, data_dir)
-    lake, ckpt = _stream_dirs(spark, "stream_warehouse")
-    srcs = {f: stream_table(spark, data_dir, f"bronze_{f}", s.bronze(f).schema) for f in ALL_FEEDS}
-    return jobs.stream_warehouse(spark, srcs, s.machine_changes, s.code_seeds, lake, ckpt)
+    root, ckpt = _stream_dirs(spark, "stream_warehouse")
+    lake = Lake(spark, root)
+    silvers = {f: follow(_streamed_silver(spark, data_dir, f, root, ckpt), lake.path(f"silver_{f}")) for f in ALL_FEEDS}
+    return jobs.stream_warehouse(spark, silvers, s.machine_changes, s.code_seeds, lake, f"{ckpt}/warehouse")

@@ -27,6 +27,9 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # Tables stored by day have a folder for each; listing hundreds of them needs no job of its own.
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "2000")
+    # Streams remember every accepted record; RocksDB keeps that on disk, not in the heap.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     # Split generated methods earlier: the wide feeds (30 typed columns) otherwise
     # exceed the JVM's 64 KB method limit and fall back to interpreted execution.
     spark.conf.set("spark.sql.codegen.methodSplitThreshold", "256")
