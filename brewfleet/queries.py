@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewfleet.feeds import BRONZE_TABLE, FEEDS
-from brewfleet.operators import cleanse, dimensions, features, forecast, integrity, loads, quality, reports
+from brewfleet.operators import (
+    brewing,
+    cleanse,
+    dimensions,
+    features,
+    forecast,
+    integrity,
+    loads,
+    maintenance,
+    quality,
+    reports,
+)
 from brewfleet.plans.forecasting import FeatureRun
 from brewfleet.plans.star import ALL_FEEDS, Star
 from brewfleet.plans.warehouse import FACT_TABLE, LOG_TABLE, REPORT_SCHEMA, Lake, ensure_machine_names
@@ -27,6 +38,7 @@ from brewfleet.sources.tables import new_run_dir, prepare_session, read_table
 CUTOFF = "2024-06-15"
 AS_OF = "2024-07-01"
 RUN_DATE = "2024-07-01"
+PLANNED_FROM = "2024-06-24 00:00:00"
 FIRST_RELOADED, LAST_RELOADED = "2024-03-01", "2024-03-31"
 MODELS = ("linear", "tree", "forest", "mlp", "last_value")
 
@@ -274,10 +286,26 @@ def drinks_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.drinks_by_location(s.log_rows("product"), dimensions.machine_history(s.machine_changes))
 
 
+def _kept_log(spark: SparkSession, data_dir: str, feed: str, job: str) -> DataFrame:
+    """One feed's log rows, stored, for reports that read them more than once."""
+    return Lake(spark, new_run_dir(spark, job)).store(Star(spark, data_dir).log_rows(feed), LOG_TABLE[feed])
+
+
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_metrics(Star(spark, data_dir).log_rows("product"))
 
 
+def brewing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drinks whose readings lie far outside the machine's recent norm, so that faults show early."""
+    return brewing.brewing_anomalies(_kept_log(spark, data_dir, "product", "brewing_anomalies"))
+
+
+def quality_since_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brewing readings by the days since a machine's last cleaning, to choose the cleaning interval."""
+    return brewing.quality_since_cleaning(_kept_log(spark, data_dir, "product", "quality_since_cleaning"),
+                                          _kept_log(spark, data_dir, "cleaning", "quality_since_cleaning"))
+
+
 def usage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star(spark, data_dir)
     return reports.usage_patterns(s.fact("product", numbered=False), s.dim_time())
@@ -568,6 +596,15 @@ def forecast_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def forecast_maintenance(spark: SparkSession, data_dir: str, as_of: str = PLANNED_FROM) -> DataFrame:
+    """Cleanings, rinses and errors to expect of each machine in every hour of the coming week."""
+    s = Star(spark, data_dir)
+    lake = Lake(spark, new_run_dir(spark, "forecast_maintenance"))
+    events = maintenance.maintenance_events(*[s.log_rows(f) for f in ("cleaning", "rinse", "info")])
+    rates = lake.store(maintenance.weekly_rates(lake.store(events, "events"), as_of), "rates")
+    return lake.store(maintenance.expected_events(rates, maintenance.train_rates(rates, lake.path("models"))), "forecasts")
+
+
 def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureRun(spark, data_dir, "forecast_targets").target_forecasts()
 
