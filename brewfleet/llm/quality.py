@@ -118,10 +118,15 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Q
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", _counted_parts(whole_text("text")).alias("parts"))
+    # All parts share one buffer, whose memory is given back as a whole once the model is learned.
+    parts, places = bytearray(), []
+    for row in found.toLocalIterator():
+        places.append((row["doc_id"], row["quality"], len(parts), len(row["parts"])))
+        parts += row["parts"]
     examples = []
-    for row in sorted(found.toLocalIterator(), key=lambda r: (r["doc_id"], r["quality"])):
-        rows, counts = np.frombuffer(row["parts"], "<u4").reshape(2, -1)
-        examples.append((rows, counts, row["quality"]))
+    for _, label, start, size in sorted(places):
+        rows, counts = np.frombuffer(parts, "<u4", size // 4, start).reshape(2, -1)
+        examples.append((rows, counts, label))
     return learn(examples)
 
 
