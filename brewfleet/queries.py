@@ -489,11 +489,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
 
 
-def reload_period(spark: SparkSession, data_dir: str, first_day: str = FIRST_RELOADED,
-                  last_day: str = LAST_RELOADED) -> DataFrame:
+def reload_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored facts of a period by what the logs say, leaving all other days."""
     lake = _built_lake(spark, data_dir, "reload_period")
-    return reload_days(lake, Star(spark, data_dir).code_seeds, first_day, last_day)
+    return reload_days(lake, Star(spark, data_dir).code_seeds, FIRST_RELOADED, LAST_RELOADED)
 
 
 def _lake_tables(lake: Lake):
@@ -596,12 +595,12 @@ def forecast_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def forecast_maintenance(spark: SparkSession, data_dir: str, as_of: str = PLANNED_FROM) -> DataFrame:
+def forecast_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanings, rinses and errors to expect of each machine in every hour of the coming week."""
     s = Star(spark, data_dir)
     lake = Lake(spark, new_run_dir(spark, "forecast_maintenance"))
     events = maintenance.maintenance_events(*[s.log_rows(f) for f in ("cleaning", "rinse", "info")])
-    rates = lake.store(maintenance.weekly_rates(lake.store(events, "events"), as_of), "rates")
+    rates = lake.store(maintenance.weekly_rates(lake.store(events, "events"), PLANNED_FROM), "rates")
     return lake.store(maintenance.expected_events(rates, maintenance.train_rates(rates, lake.path("models"))), "forecasts")
 
 
