@@ -70,13 +70,14 @@ def late_arrivals(spec: FeedSpec, bronze: DataFrame) -> DataFrame:
 
 
 def unseen_records(spec: FeedSpec, bronze: DataFrame, cutoff: str = "2024-06-15") -> DataFrame:
-    """Records first delivered after the cutoff that no earlier run accepted."""
-    rows = bronze.filter(spec.machine_id().isNotNull()).select(
-        V.record_hash(list(spec.raw_columns)).alias("record_hash"), "source_file", "ingest_date")
-    before = F.col("ingest_date") <= F.to_date(F.lit(cutoff))
-    accepted = rows.filter(before).select("record_hash")
-    later = rows.filter(~before)
-    fresh = later.join(accepted, "record_hash", "left_anti")
-    return fresh.groupBy("record_hash").agg(
-        F.min("source_file").alias("first_source"), F.count(F.lit(1)).alias("copies")
-    ).select(F.lit(spec.name).alias("feed"), "record_hash", "first_source", "copies")
+    """Records first delivered after the cutoff that no earlier run accepted.
+
+    A record is unseen if its earliest copy came after the cutoff, so one aggregation
+    finds them and no set of accepted hashes is ever joined or broadcast.
+    """
+    records = bronze.filter(spec.machine_id().isNotNull() & F.col("ingest_date").isNotNull()).groupBy(
+        V.record_hash(list(spec.raw_columns)).alias("record_hash")).agg(
+        F.min("ingest_date").alias("_first"), F.min("source_file").alias("first_source"),
+        F.count(F.lit(1)).alias("copies"))
+    return records.filter(F.col("_first") > F.to_date(F.lit(cutoff))).select(
+        F.lit(spec.name).alias("feed"), "record_hash", "first_source", "copies")

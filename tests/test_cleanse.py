@@ -103,3 +103,17 @@ def test_profile_counts(spark):
     p = cleanse.parsing_profile(FEEDS["product"], bronze(spark, "product", rows)).first()
     assert (p["total_rows"], p["with_machine"], p["without_machine"], p["without_timestamp"],
             p["distinct_records"]) == (4, 3, 1, 1, 2)
+
+
+def test_unseen_records_need_no_join(spark):
+    from brewfleet.operators import quality
+
+    early, late = dt.date(2024, 6, 1), dt.date(2024, 6, 20)
+    rows = bronze(spark, "product", [
+        product(ts="2024-06-01 10:00:00", source_file="a", ingest_date=early),
+        product(ts="2024-06-01 10:00:00", source_file="b", ingest_date=late),
+        product(ts="2024-06-19 10:00:00", source_file="d", ingest_date=late),
+        product(ts="2024-06-19 10:00:00", source_file="c", ingest_date=late)])
+    found = quality.unseen_records(FEEDS["product"], rows)
+    assert [(r["first_source"], r["copies"]) for r in found.collect()] == [("c", 2)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
