@@ -3,7 +3,8 @@
 Buckets are built from date parts (zone free).  Dense series and lags use
 windows partitioned by machine over hourly buckets: a machine's series is
 bounded by the hours in the time span, not by its event volume, so a busy
-machine does not make its window partition larger.
+machine does not make its window partition larger.  Only hours with events are
+shuffled; the quiet hours between them are added where the machine's rows lie.
 """
 
 from __future__ import annotations
@@ -77,19 +78,22 @@ def align_feeds(product_log: DataFrame, rinse_log: DataFrame, cleaning_log: Data
 def fill_gaps(aligned: DataFrame) -> DataFrame:
     """Every hour from each machine's first to last bucket; gaps get zero counts and
     the last known extraction time."""
-    span = aligned.groupBy("machine_id").agg(F.min("bucket_start").alias("lo"),
-                                            F.max("bucket_start").alias("hi"))
-    grid = span.select("machine_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR")))
-                       .alias("bucket_start"))
-    dense = grid.join(aligned.withColumn("_present", F.lit(True)), ["machine_id", "bucket_start"], "left")
-    w = Window.partitionBy("machine_id").orderBy("bucket_start").rowsBetween(
-        Window.unboundedPreceding, 0)
+    # A fixed number of parts: the few rows here grow to many, which Spark cannot foresee.
+    parts = int(aligned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = Window.partitionBy("machine_id").orderBy("bucket_start")
+    b = F.col("bucket_start")
+    rows = aligned.repartition(parts, "machine_id").select(
+        "machine_id", b, *COUNTS,
+        F.last("ext_time_mean", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("ext_time_mean"),
+        F.timestamp_add("HOUR", F.lit(-1), F.lead(b).over(w)).cast("timestamp_ntz").alias("_until"))
+    # Each row stands for its own hour and the quiet ones up to the next row.
+    hours = F.sequence(b, F.greatest(b, F.col("_until")), F.expr("INTERVAL 1 HOUR"))
+    dense = rows.select("machine_id", *COUNTS, "ext_time_mean", F.posexplode(hours).alias("_quiet", "bucket_start"))
+    filled = F.col("_quiet") > 0
     return dense.select(
         "machine_id", F.col("bucket_start").cast("timestamp_ntz").alias("bucket_start"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS],
-        F.last("ext_time_mean", ignorenulls=True).over(w).alias("ext_time_mean"),
-        F.col("_present").isNull().alias("filled"),
-    )
+        *[F.when(filled, F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in COUNTS],
+        "ext_time_mean", filled.alias("filled"))
 
 
 def lag_features(dense: DataFrame, lags: int = 3, extra_lag_columns: tuple[str, ...] = ()) -> DataFrame:

@@ -31,12 +31,13 @@ class FeatureRun:
     @cached_property
     def aligned(self) -> DataFrame:
         s = self.star
-        return self._stored(feat.align_feeds(s.log_rows("product"), s.log_rows("rinse"), s.log_rows("cleaning"),
-                                             s.log_rows("info")), "aligned")
+        return self._stored(feat.align_feeds(s.log_rows("product", ("ext_time",)), s.log_rows("rinse"),
+                                             s.log_rows("cleaning", ()), s.log_rows("info", ())), "aligned")
 
     @cached_property
     def dense(self) -> DataFrame:
-        return self._stored(feat.fill_gaps(self.aligned), "fill_gaps")
+        # Not stored: its rows lie by machine already, which the lags need.
+        return feat.fill_gaps(self.aligned)
 
     @cached_property
     def lagged(self) -> DataFrame:
@@ -44,7 +45,8 @@ class FeatureRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        return feat.split_series(self.lagged, feat.split_cutoff(self.lagged))
+        lagged = self._stored(self.lagged, "lagged")
+        return feat.split_series(lagged, feat.split_cutoff(lagged))
 
     @cached_property
     def scaled(self) -> DataFrame:
@@ -76,4 +78,4 @@ class FeatureRun:
         return fc.train_target_models(self.target_lagged, f"{self.dir}/models/targets")
 
     def target_forecasts(self) -> DataFrame:
-        return fc.score_targets(fc.next_hour_features(self.dense), self.target_models)
+        return fc.score_targets(fc.next_hour_features(self.aligned), self.target_models)
