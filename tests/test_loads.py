@@ -4,6 +4,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import functions as F
@@ -89,3 +90,14 @@ def test_refused_records_carry_their_raw_text(spark):
     got = loads.refused_records("product", cleanse.silver(FEEDS["product"], rows), rows).collect()
     assert len(got) == 1 and got[0]["missing"] == "timestamp" and got[0]["raw"].startswith("7;bad;")
     assert got[0]["record_hash"] == hashlib.md5(got[0]["raw"].encode()).hexdigest()
+
+
+def test_successive_loads_number_stored_rows(spark, tmp_folder):
+    from brewfleet import queries
+
+    rows = [product(ts=f"2024-06-{d:02d} 10:00:00", ingest_date=dt.date(2024, 6, d)) for d in range(10, 21)]
+    bronze(spark, "product", rows).write.parquet(f"{tmp_folder}/bronze_product.parquet")
+    numbered = queries.assign_ids(spark, tmp_folder)
+    assert not any("bronze" in f for f in numbered.inputFiles())
+    assert sorted((r["batch"], r["log_id"]) for r in numbered.collect()) == [
+        *[(1, i) for i in range(1, 7)], *[(2, i) for i in range(7, 12)]]
