@@ -7,6 +7,10 @@ trained here by resilient back-propagation (RProp; Riedmiller and Braun,
 gradient of its partition with NumPy, and only those per-task sums (one small
 vector per task) reach the Spark driver.  Weight steps follow the sign of the
 full-batch gradient.
+
+Most machine-hours look alike, so models are trained on the distinct rows, each
+weighted by the hours it stands for: every training hour counts, and the work of
+a fit grows with what differs between hours.
 """
 
 from __future__ import annotations
@@ -30,50 +34,74 @@ SCALED = [f"{p}_s" for p in PREDICTORS]
 # drink, and a fractional forecast there costs squared error on every quiet hour.
 
 
+# Parts of the distinct training rows; a fixed number, so that a seed draws the same rows on every run.
+TRAINING_PARTS = 16
+
+
+def distinct_hours(rows: DataFrame, columns: list[str], blocks: int = 1) -> DataFrame:
+    """The distinct values of some columns with their number of rows as ``weight``, in a fixed order.
+
+    blocks: deal equal rows of a table with machine_id over so many rows, for models that resample them.
+    """
+    keys = [F.col(c) for c in columns]
+    if blocks > 1:
+        keys.append(F.pmod(F.xxhash64("machine_id", "bucket_start"), F.lit(blocks)).alias("_block"))
+    out = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    order = [c for c in out.columns if c != "weight"]
+    return out.repartition(TRAINING_PARTS, *order).sortWithinPartitions(*order).drop("_block")
+
+
+def _least_hours(tree, rows: DataFrame, least: int):
+    """The tree estimator with at least so many hours in every leaf, counted by weight."""
+    total = rows.agg(F.sum("weight")).first()[0] or 1.0
+    return tree.copy({tree.minWeightFractionPerNode: min((least - 0.5) / total, 0.49)})
+
+
 def _assembler(cols: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=cols, outputCol="features")
 
 
 def _predictions(model: PipelineModel, test: DataFrame, whole: bool) -> DataFrame:
     """Test-row predictions; whole=True forecasts whole drinks (rounded, never negative)."""
-    out = model.transform(test)
-    p = F.col("prediction")
-    if whole:
-        p = F.greatest(F.round(p), F.lit(0.0))
-    return out.select("machine_id", "bucket_start", F.col("product_count").alias("actual"),
-                      p.cast("double").alias("predicted"))
+    return model.transform(test).select("machine_id", "bucket_start", F.col("product_count").alias("actual"),
+                                        _forecast(whole).alias("predicted"))
 
 
-def fit_and_predict(estimator, scaled: DataFrame, model_path: str, whole: bool) -> DataFrame:
-    """Fit on train rows only, store the model, predict the test rows."""
-    train = scaled.filter(F.col("split") == "train")
-    test = scaled.filter(F.col("split") == "test")
+def fit_and_predict(estimator, train: DataFrame, scaled: DataFrame, model_path: str, whole: bool) -> DataFrame:
+    """Fit on weighted train rows only, store the model, predict the test rows."""
     model = Pipeline(stages=[_assembler(SCALED), estimator]).fit(train)
     model.write().overwrite().save(model_path)
-    return _predictions(model, test, whole)
+    return _predictions(model, scaled.filter(F.col("split") == "test"), whole)
 
 
 def forecast_linear(scaled: DataFrame, model_path: str) -> DataFrame:
     est = LinearRegression(featuresCol="features", labelCol="product_count", regParam=0.0,
                            elasticNetParam=0.0, fitIntercept=True, solver="normal",
-                           standardization=False)
-    return fit_and_predict(est, scaled, model_path, whole=False)
+                           standardization=False, weightCol="weight")
+    train = distinct_hours(scaled.filter(F.col("split") == "train"), [*SCALED, "product_count"])
+    return fit_and_predict(est, train, scaled, model_path, whole=False)
+
+
+def _forecast(whole: bool):
+    """The forecast from a model's output; whole=True forecasts whole drinks (rounded, never negative)."""
+    p = F.col("prediction")
+    return (F.greatest(F.round(p), F.lit(0.0)) if whole else p).cast("double")
 
 
 def _rmse(model: PipelineModel, rows: DataFrame, whole: bool) -> float:
-    p = _predictions(model, rows, whole)
-    r = p.agg(F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2))).first()[0]
+    error = (_forecast(whole) - F.col("product_count")) ** 2
+    r = model.transform(rows).agg(F.sqrt(F.try_divide(F.sum(error * F.col("weight")), F.sum("weight")))).first()[0]
     return float("inf") if r is None else float(r)
 
 
-def select_and_fit(make, grid: list[dict], scaled: DataFrame, model_path: str,
-                   whole: bool = True, valid_share: float = 0.2) -> DataFrame:
+def select_and_fit(make, grid: list[dict], scaled: DataFrame, model_path: str, least: int,
+                   blocks: int = 1, whole: bool = True, valid_share: float = 0.2) -> DataFrame:
     """Pick hyperparameters on a validation window, refit on all train rows, predict test.
 
     The validation window is the last ``valid_share`` of the training time span,
     so the choice never looks at test rows.  Each candidate is fitted on the
     earlier training rows and scored by validation RMSE; ties keep the earlier
-    (simpler) candidate.
+    (simpler) candidate.  least: hours in every leaf.  blocks: see ``distinct_hours``.
     """
     from brewfleet.functions.values import epoch_seconds
 
@@ -81,14 +109,18 @@ def select_and_fit(make, grid: list[dict], scaled: DataFrame, model_path: str,
     t = epoch_seconds(F.col("bucket_start"))
     lo, hi = train.agg(F.min(t), F.max(t)).first()
     cut = float(lo) + (1.0 - valid_share) * (float(hi) - float(lo))
-    inner, valid = train.filter(t < F.lit(cut)), train.filter(t >= F.lit(cut))
+    # Every candidate reads the distinct rows, so they are kept in executor memory (spilling to disk).
+    hours = distinct_hours(train.withColumn("_early", t < F.lit(cut)), [*SCALED, "product_count", "_early"], blocks).persist()
+    inner, valid = hours.filter("_early"), hours.filter("not _early")
     best, best_rmse = grid[0], float("inf")
     for params in grid:
-        model = Pipeline(stages=[_assembler(SCALED), make(**params)]).fit(inner)
+        model = Pipeline(stages=[_assembler(SCALED), _least_hours(make(**params), inner, least)]).fit(inner)
         r = _rmse(model, valid, whole)
         if r < best_rmse:
             best, best_rmse = params, r
-    return fit_and_predict(make(**best), scaled, model_path, whole)
+    out = fit_and_predict(_least_hours(make(**best), hours, least), hours, scaled, model_path, whole)
+    hours.unpersist()
+    return out
 
 
 TREE_GRID = [{"maxDepth": d} for d in (0, 1, 2, 3, 4, 6)]
@@ -98,16 +130,16 @@ FOREST_GRID = [{"maxDepth": d} for d in (0, 1, 2, 4, 6)]
 def forecast_tree(scaled: DataFrame, model_path: str, seed: int = 7) -> DataFrame:
     def make(maxDepth: int):
         return DecisionTreeRegressor(featuresCol="features", labelCol="product_count",
-                                     maxDepth=maxDepth, minInstancesPerNode=20, seed=seed)
-    return select_and_fit(make, TREE_GRID, scaled, model_path)
+                                     maxDepth=maxDepth, weightCol="weight", seed=seed)
+    return select_and_fit(make, TREE_GRID, scaled, model_path, least=20)
 
 
 def forecast_forest(scaled: DataFrame, model_path: str, seed: int = 7) -> DataFrame:
     def make(maxDepth: int):
         return RandomForestRegressor(featuresCol="features", labelCol="product_count", numTrees=30,
-                                     maxDepth=maxDepth, minInstancesPerNode=10, subsamplingRate=0.8,
+                                     maxDepth=maxDepth, weightCol="weight", subsamplingRate=0.8,
                                      featureSubsetStrategy="onethird", seed=seed)
-    return select_and_fit(make, FOREST_GRID, scaled, model_path)
+    return select_and_fit(make, FOREST_GRID, scaled, model_path, least=10, blocks=16)
 
 
 # Multilayer perceptron trained by RProp ------------------------------------------
@@ -131,14 +163,15 @@ def _network(n_in: int, n_hidden: int):
         w1, b1, w2, b2 = unpack(w)
         return np.tanh(x @ w1.T + b1) @ w2 + b2
 
-    def gradient(w, x, y):
-        """Gradient of 0.5 * sum((f(x) - y)^2), and that error."""
+    def gradient(w, x, y, n=1.0):
+        """Gradient of 0.5 * sum(n * (f(x) - y)^2), and that error; n: how often each row counts."""
         w1, b1, w2, b2 = unpack(w)
         a = np.tanh(x @ w1.T + b1)
         err = a @ w2 + b2 - y
+        sse = float(0.5 * (n * err * err).sum())
+        err = n * err
         da = np.outer(err, w2) * (1.0 - a * a)
-        g = np.concatenate([(da.T @ x).ravel(), da.sum(axis=0), a.T @ err, [err.sum()]])
-        return g, float(0.5 * (err * err).sum())
+        return np.concatenate([(da.T @ x).ravel(), da.sum(axis=0), a.T @ err, [err.sum()]]), sse
 
     return forward, gradient
 
@@ -152,7 +185,8 @@ def _gradient_task(cols: list[str], n_in: int, n_hidden: int, w, y_scale: float)
         for pdf in batches:
             if len(pdf):
                 g, sse = gradient(w, pdf[cols].to_numpy(dtype=float),
-                                  pdf["product_count"].to_numpy(dtype=float) / y_scale)
+                                  pdf["product_count"].to_numpy(dtype=float) / y_scale,
+                                  pdf["weight"].to_numpy(dtype=float))
                 total[:size] += g
                 total[size] += sse
         yield pd.DataFrame({"place": np.arange(size + 1), "total": total})
@@ -166,7 +200,7 @@ def _gradient_sums(train: DataFrame, n_hidden: int, w: np.ndarray, y_scale: floa
     The driver receives len(weights) + 1 numbers, however many rows and tasks there are.
     """
     task = _gradient_task(SCALED, len(SCALED), n_hidden, w, y_scale)
-    parts = train.select(*SCALED, "product_count").mapInPandas(task, "place int, total double")
+    parts = train.select(*SCALED, "product_count", "weight").mapInPandas(task, "place int, total double")
     sums = parts.groupBy("place").agg(F.sum("total").alias("total")).collect()
     return np.array([r["total"] for r in sorted(sums)], dtype=float)
 
@@ -220,9 +254,9 @@ def mlp_predict(df: DataFrame, n_hidden: int, w: np.ndarray, y_scale: float) ->
 def forecast_mlp(spark: SparkSession, scaled: DataFrame, weights_path: str, epochs: int = 60,
                  seed: int = 11, n_hidden: int = 6) -> DataFrame:
     """Fit on train rows (every epoch over the full batch), store the weights, predict test rows."""
-    # Every epoch reads the training rows, so they are kept in executor memory
+    # Every epoch reads the distinct training rows, so they are kept in executor memory
     # (spilling to disk); a lost executor recomputes them from the stored features.
-    train = scaled.filter(F.col("split") == "train").select(*SCALED, "product_count").persist()
+    train = distinct_hours(scaled.filter(F.col("split") == "train"), [*SCALED, "product_count"]).persist()
     y_scale = float(train.agg(F.max("product_count")).first()[0] or 1.0) or 1.0
     w, losses = train_mlp_rprop(train, n_hidden=n_hidden, epochs=epochs, seed=seed, y_scale=y_scale)
     train.unpersist()
@@ -300,15 +334,19 @@ def train_target_models(lagged: DataFrame, model_dir: str, seed: int = 7) -> dic
     mean absolute error rewards for counts.
     """
     paths = {}
+    columns = [*TARGETS.values(), *target_predictors("product_count"), *target_predictors("cleaning_count"),
+               *target_predictors("rinse_count")]
+    hours = distinct_hours(lagged, list(dict.fromkeys(columns))).persist()
     for name, col in TARGETS.items():
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol=col, maxDepth=6,
-                                     minInstancesPerNode=20, seed=seed)
+        tree = _least_hours(DecisionTreeRegressor(featuresCol="features", labelCol=col, maxDepth=6,
+                                                  weightCol="weight", seed=seed), hours, 20)
         rounding = SQLTransformer(
             statement="SELECT *, greatest(round(prediction), 0D) AS forecast FROM __THIS__")
-        model = Pipeline(stages=[_assembler(target_predictors(col)), tree, rounding]).fit(lagged)
+        model = Pipeline(stages=[_assembler(target_predictors(col)), tree, rounding]).fit(hours)
         path = f"{model_dir}/{name}"
         model.write().overwrite().save(path)
         paths[name] = path
+    hours.unpersist()
     return paths
 
 
@@ -325,10 +363,13 @@ def training_mae(lagged: DataFrame, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def next_hour_features(dense: DataFrame) -> DataFrame:
-    """Predictors of the hour after each machine's last bucket, from its last three hours."""
-    last = dense.groupBy("machine_id").agg(F.max("bucket_start").alias("_last"))
-    recent = dense.join(last, "machine_id").filter(
+def next_hour_features(hourly: DataFrame) -> DataFrame:
+    """Predictors of the hour after each machine's last bucket, from its last three hours.
+
+    Hours that the series leaves out count as quiet.
+    """
+    last = hourly.groupBy("machine_id").agg(F.max("bucket_start").alias("_last"))
+    recent = hourly.join(last, "machine_id").filter(
         F.col("bucket_start") >= F.timestamp_add("HOUR", F.lit(-2), F.col("_last")))
     back = (F.timestamp_diff("HOUR", F.col("bucket_start"), F.col("_last")) + 1).alias("k")
     recent = recent.select("machine_id", "_last", back, *LAG_BASES)

@@ -184,3 +184,33 @@ def test_five_minute_lags_stand_for_the_whole_series(spark):
     following = {r["machine_id"]: r for r in lags.where("is_next").collect()}
     assert following[1]["bucket_start"] == t0 + dt.timedelta(minutes=50)
     assert [following[1][f"water_qnty_sum_lag{k}"] for k in (1, 2, 3)] == [400.0, 0.0, 0.0]
+
+
+def test_dense_series_join_nothing(spark):
+    t = dt.datetime(2024, 1, 1)
+    aligned = spark.createDataFrame(
+        [(1, t, 2, 0, 0, 0, 20.0), (1, t + dt.timedelta(hours=30), 1, 1, 0, 0, None)],
+        "machine_id int, bucket_start timestamp_ntz, product_count bigint, rinse_count bigint, "
+        "cleaning_count bigint, info_count bigint, ext_time_mean double")
+    dense = features.fill_gaps(aligned)
+    assert dense.count() == 31
+    assert "Join" not in dense._jdf.queryExecution().executedPlan().toString()
+
+
+def test_equal_hours_train_as_one_weighted_row(spark, tmp_folder):
+    t = dt.datetime(2024, 1, 1)
+    quiet = [(1, t + dt.timedelta(hours=h), "train", 0, *[0.0] * 7) for h in range(500)]
+    busy = [(1, t + dt.timedelta(hours=500 + h), "train", 3, *[1.0] * 7) for h in range(40)]
+    cols = "machine_id int, bucket_start timestamp_ntz, split string, product_count bigint, " + \
+        ", ".join(f"{c} double" for c in forecast.SCALED)
+    rows = spark.createDataFrame(quiet + busy, cols)
+    kept = forecast.distinct_hours(rows, [*forecast.SCALED, "product_count"]).collect()
+    assert {(r["product_count"], r["weight"]) for r in kept} == {(0, 500.0), (3, 40.0)} and len(kept) == 2
+    dealt = forecast.distinct_hours(rows, ["product_count"], blocks=8)
+    assert dealt.groupBy("product_count").agg(F.sum("weight").alias("n")).orderBy("n").collect() == [(3, 40.0), (0, 500.0)]
+    # Leaves are measured in hours: 40 hours are enough for one of 40, not of 41.
+    hours = forecast.distinct_hours(rows, [*forecast.SCALED, "product_count"])
+    for least, leaves in ((40, 2), (41, 1)):
+        tree = forecast.DecisionTreeRegressor(featuresCol="features", labelCol="product_count", weightCol="weight")
+        model = forecast.Pipeline(stages=[forecast._assembler(forecast.SCALED), forecast._least_hours(tree, hours, least)]).fit(hours)
+        assert (model.stages[-1].numNodes + 1) // 2 == leaves
