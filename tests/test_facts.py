@@ -77,3 +77,15 @@ def test_info_message_numbers(spark):
     got = {r["time_id"]: (r["number"], r["type_number"]) for r in facts.fact_info(log).collect()}
     assert got == {600: (42, "3"), 601: (0, "3"), 602: (0, "3"), 603: (0, "3"), 604: (0, "3"),
                    605: (7, "3")}
+
+
+def test_numbered_facts_come_from_a_stored_log(spark, tmp_folder):
+    from brewfleet.plans.star import Star
+    from builders import bronze, product
+
+    rows = [product(ts=f"2024-03-01 10:00:{i:02d}") for i in range(20)]
+    bronze(spark, "product", rows).write.parquet(f"{tmp_folder}/bronze_product.parquet")
+    star = Star(spark, tmp_folder)
+    stored = star.stored_log("product")
+    assert not any("bronze" in f for f in stored.inputFiles())
+    assert sorted(stored.collect()) == sorted(star.log("product").collect())
