@@ -31,7 +31,7 @@ class FeatureRun:
     @cached_property
     def aligned(self) -> DataFrame:
         s = self.star
-        return self._stored(feat.align_feeds(s.log_rows("product", ("ext_time",)), s.log_rows("rinse"),
+        return self._stored(feat.align_feeds(s.log_rows("product", ("ext_time",)), s.log_rows("rinse", ()),
                                              s.log_rows("cleaning", ()), s.log_rows("info", ())), "aligned")
 
     @cached_property

@@ -117,3 +117,13 @@ def test_unseen_records_need_no_join(spark):
     found = quality.unseen_records(FEEDS["product"], rows)
     assert [(r["first_source"], r["copies"]) for r in found.collect()] == [("c", 2)]
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_columns_left_out_do_not_change_the_others(spark):
+    b = bronze(spark, "product", [product(), dict(product(), source_file="f0.dat"), product(ext_time="21.5"),
+                                  product(ts="1/5/2024 10:00:05", ext_time=" 22 ")])
+    whole = cleanse.silver(FEEDS["product"], b)
+    part = cleanse.silver(FEEDS["product"], b, columns=["timestamp", "ext_time"])
+    needed = ["machine_id", "timestamp", "ext_time", "source_file", "record_hash"]
+    assert sorted(part.select(needed).collect()) == sorted(whole.select(needed).collect())
+    assert part.columns == whole.columns and part.where("water_qnty is not null").isEmpty()

@@ -99,3 +99,19 @@ def test_record_hash_matches_python(spark):
 def test_machine_rules(spark, spec, raw, passes):
     df = spark.createDataFrame([(raw,)], "machine_id string")
     assert (df.select(spec.machine_id().alias("m")).first()["m"] is not None) == passes
+
+
+def test_plain_values_agree_with_the_full_rules(spark):
+    # Made-up texts; those marked True are plain and must be read without cleaning.
+    numbers = [("12", True), ("-3", True), ("0", True), ("007", False), ("-0", False), ("+7", False), ("12.0", False),
+               (" 12", False), ("2147483648", False), ("", False), (None, False)]
+    decimals = [("8.125", True), ("8.135", True), ("2.675", True), ("20", True), ("0.005", True), ("-1.5", False),
+                ("1e2", False), ("8.", False), ("1234567890", False), (None, False)]
+    times = [("2024-01-05 10:00:05", True), ("2024-1-5 10:00:05", False), ("01/05/2024 10:00:05", False),
+             ("2024-02-30 10:00:05", False), ("2024-01-05 10:00:05.5", False), ("0001-01-01 00:00:00", True)]
+    for texts, plain, full in ((numbers, V.plain_int, V.truncated_int), (decimals, V.plain_rounded_2, V.rounded_2),
+                               (times, V.plain_timestamp, V.parse_timestamp)):
+        rows = spark.createDataFrame(texts, "v string, is_plain boolean").select(
+            "*", plain(F.col("v")).alias("plain"), full(F.col("v")).alias("full")).collect()
+        assert [r["v"] for r in rows if (r["plain"] is not None) != r["is_plain"]] == []
+        assert [r["v"] for r in rows if r["is_plain"] and r["plain"] != r["full"]] == []
