@@ -286,16 +286,13 @@ def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:
         d = df.select(F.lit(name).alias("model"), F.col("actual").cast("double").alias("y"),
                       F.col("predicted").cast("double").alias("p"))
         rows = d if rows is None else rows.unionByName(d)
-    # Two aggregation passes (the per-model means are a 5-row table) instead of a
-    # window over all test rows of a model.
-    means = rows.groupBy("model").agg(F.avg("y").alias("y_mean"))
-    rows = rows.join(F.broadcast(means), "model")
+    # One pass, as every reading of the rows runs the models again.
+    squares = F.when(F.min("y") < F.max("y"), F.var_pop("y") * F.count("y"))
     m = rows.groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg((F.col("p") - F.col("y")) ** 2)).alias("rmse"),
         F.avg(F.abs(F.col("p") - F.col("y"))).alias("mae"),
-        (1 - F.try_divide(F.sum((F.col("p") - F.col("y")) ** 2),
-                          F.sum((F.col("y") - F.col("y_mean")) ** 2))).alias("r2"),
+        (1 - F.try_divide(F.sum((F.col("p") - F.col("y")) ** 2), squares)).alias("r2"),
     )
     best = F.row_number().over(Window.orderBy("rmse", "model")) == 1
     return m.select("model", "rows", "rmse", "mae", "r2", best.alias("best"))

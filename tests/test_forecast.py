@@ -214,3 +214,16 @@ def test_equal_hours_train_as_one_weighted_row(spark, tmp_folder):
         tree = forecast.DecisionTreeRegressor(featuresCol="features", labelCol="product_count", weightCol="weight")
         model = forecast.Pipeline(stages=[forecast._assembler(forecast.SCALED), forecast._least_hours(tree, hours, least)]).fit(hours)
         assert (model.stages[-1].numNodes + 1) // 2 == leaves
+
+
+def test_compare_models_runs_each_model_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def predict(x):
+        read.add(1)
+        return float(x)
+
+    rows = spark.createDataFrame([(1.0,), (2.0,), (4.0,)], "actual double")
+    predicted = rows.select("actual", F.udf(predict, "double")("actual").alias("predicted"))
+    assert forecast.compare_models({"same": predicted}).first()["r2"] == 1.0
+    assert read.value == 3
