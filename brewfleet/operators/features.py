@@ -4,7 +4,7 @@ Buckets are built from date parts (zone free).  Dense series and lags use
 windows partitioned by machine over hourly buckets: a machine's series is
 bounded by the hours in the time span, not by its event volume, so a busy
 machine does not make its window partition larger.  Only hours with events are
-shuffled; the quiet hours between them are added where the machine's rows lie.
+shuffled and sorted; the quiet hours between them are added where the machine's rows lie.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewfleet.functions.values import epoch_seconds
+from brewfleet.functions.values import before_second, epoch_seconds
 from brewfleet.operators.facts import cleaning_duration_minutes
 
 PREDICTORS = ["product_count_lag1", "product_count_lag2", "product_count_lag3",
               "cleaning_count_lag1", "rinse_count_lag1", "hour_of_day", "weekday"]
 COUNTS = ["product_count", "rinse_count", "cleaning_count", "info_count"]
+LAGGED = ["product_count", "cleaning_count", "rinse_count"]
 
 
 def floor_minutes(ts: Column, minutes: int) -> Column:
@@ -75,44 +76,64 @@ def align_feeds(product_log: DataFrame, rinse_log: DataFrame, cleaning_log: Data
     )
 
 
-def fill_gaps(aligned: DataFrame) -> DataFrame:
+def fill_gaps(aligned: DataFrame, lags: int = 3) -> DataFrame:
     """Every hour from each machine's first to last bucket; gaps get zero counts and
-    the last known extraction time."""
+    the last known extraction time (see ``series_output``).
+
+    Each hour also carries what ``lag_features`` needs: the counts of up to ``lags`` hours before
+    it, its number since 1970 and how many hours its series had before.  These are looked up while
+    only hours with events are there, so the many quiet ones are never sorted.
+    """
     # A fixed number of parts: the few rows here grow to many, which Spark cannot foresee.
     parts = int(aligned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w = Window.partitionBy("machine_id").orderBy("bucket_start")
-    b = F.col("bucket_start")
-    rows = aligned.repartition(parts, "machine_id").select(
-        "machine_id", b, *COUNTS,
-        F.last("ext_time_mean", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("ext_time_mean"),
+    b, h, steps = F.col("bucket_start"), F.col("hour_no"), range(1, lags + 1)
+    w = Window.partitionBy("machine_id").orderBy("hour_no")
+    before = w.rowsBetween(Window.unboundedPreceding, 0)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    rows = aligned.repartition(parts, "machine_id").withColumn("hour_no", F.timestamp_diff("HOUR", epoch, b)).select(
+        "machine_id", b, "hour_no", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS],
+        *[F.coalesce(F.max(c).over(w.rangeBetween(-k, -k)), F.lit(0)).cast("bigint").alias(f"_{c}_{k}")
+          for c in LAGGED for k in steps],
+        F.last("ext_time_mean", ignorenulls=True).over(before).alias("ext_time_mean"),
+        (h - F.first("hour_no").over(before)).alias("hours_before"),
         F.timestamp_add("HOUR", F.lit(-1), F.lead(b).over(w)).cast("timestamp_ntz").alias("_until"))
     # Each row stands for its own hour and the quiet ones up to the next row.
     hours = F.sequence(b, F.greatest(b, F.col("_until")), F.expr("INTERVAL 1 HOUR"))
-    dense = rows.select("machine_id", *COUNTS, "ext_time_mean", F.posexplode(hours).alias("_quiet", "bucket_start"))
-    filled = F.col("_quiet") > 0
+    dense = rows.select(*[c for c in rows.columns if c not in ("bucket_start", "_until")],
+                        F.posexplode(hours).alias("_quiet", "bucket_start"))
+    quiet = F.col("_quiet")
+
+    def earlier(c: str, k: int) -> Column:
+        """The count k hours before: the row's own, one that the row looked up, or that of a quiet hour."""
+        value = F.when(quiet == k, F.col(c))
+        for back in range(1, k + 1):
+            value = value.when(quiet == k - back, F.col(f"_{c}_{back}"))
+        return value.otherwise(F.lit(0)).cast("bigint")
+
     return dense.select(
         "machine_id", F.col("bucket_start").cast("timestamp_ntz").alias("bucket_start"),
-        *[F.when(filled, F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in COUNTS],
-        "ext_time_mean", filled.alias("filled"))
+        *[F.when(quiet > 0, F.lit(0)).otherwise(F.col(c)).cast("bigint").alias(c) for c in COUNTS],
+        "ext_time_mean", (quiet > 0).alias("filled"), *[earlier(c, k).alias(f"{c}_lag{k}") for c in LAGGED for k in steps],
+        (h + quiet).alias("hour_no"), (F.col("hours_before") + quiet).alias("hours_before"))
+
+
+def series_output(dense: DataFrame) -> DataFrame:
+    return dense.select("machine_id", "bucket_start", *COUNTS, "ext_time_mean", "filled")
 
 
 def lag_features(dense: DataFrame, lags: int = 3, extra_lag_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Earlier hours' counts as predictors; rows without all earlier hours are dropped."""
-    w = Window.partitionBy("machine_id").orderBy("bucket_start")
-    b = F.col("bucket_start")
-    out = dense.select(
+    """Earlier hours' counts as predictors; rows without all earlier hours are dropped.
+
+    dense: hours from ``fill_gaps``, with at least as many lags."""
+    h = F.col("hour_no")
+    return dense.filter(F.col("hours_before") >= lags).select(
         "machine_id", "bucket_start",
-        F.hour(b).alias("hour_of_day"),
-        (F.weekday(F.to_date(b)) + 1).alias("weekday"),
+        F.pmod(h, F.lit(24)).cast("int").alias("hour_of_day"),
+        (F.pmod(F.floor(h / 24) + 3, F.lit(7)) + 1).cast("int").alias("weekday"),  # 1970 began on a Thursday
         *COUNTS,
-        *[F.lag("product_count", k).over(w).alias(f"product_count_lag{k}") for k in range(1, lags + 1)],
-        F.lag("cleaning_count", 1).over(w).alias("cleaning_count_lag1"),
-        F.lag("rinse_count", 1).over(w).alias("rinse_count_lag1"),
-        *[F.lag(c, k).over(w).alias(f"{c}_lag{k}") for c in extra_lag_columns for k in range(2, lags + 1)],
-        F.lag("bucket_start", lags).over(w).alias("_first"),
-    )
-    complete = F.col("_first") == F.timestamp_add("HOUR", F.lit(-lags), b)
-    return out.filter(complete).drop("_first")
+        *[f"product_count_lag{k}" for k in range(1, lags + 1)],
+        "cleaning_count_lag1", "rinse_count_lag1",
+        *[f"{c}_lag{k}" for c in extra_lag_columns for k in range(2, lags + 1)])
 
 
 def lag_output(lagged: DataFrame) -> DataFrame:
@@ -124,15 +145,13 @@ def lag_output(lagged: DataFrame) -> DataFrame:
 
 def split_cutoff(lagged: DataFrame, train_share: float = 0.8) -> float:
     """Epoch second of lo + share * (hi - lo) over all feature rows."""
-    r = lagged.agg(F.min(epoch_seconds(F.col("bucket_start"))).alias("lo"),
-                   F.max(epoch_seconds(F.col("bucket_start"))).alias("hi")).first()
+    r = lagged.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).select(
+        epoch_seconds(F.col("lo")).alias("lo"), epoch_seconds(F.col("hi")).alias("hi")).first()
     return float(r["lo"]) + train_share * (float(r["hi"]) - float(r["lo"]))
 
 
 def split_series(lagged: DataFrame, cutoff_s: float) -> DataFrame:
-    return lagged.select(
-        "*", F.when(epoch_seconds(F.col("bucket_start")) < F.lit(cutoff_s), "train")
-        .otherwise("test").alias("split"))
+    return lagged.select("*", F.when(before_second(F.col("bucket_start"), cutoff_s), "train").otherwise("test").alias("split"))
 
 
 def fit_min_max(split_rows: DataFrame, predictors: list[str] = PREDICTORS) -> dict[str, tuple[float, float]]:

@@ -25,6 +25,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brewfleet.functions.values import before_second, epoch_seconds
 from brewfleet.operators.features import PREDICTORS
 
 SCALED = [f"{p}_s" for p in PREDICTORS]
@@ -103,14 +104,13 @@ def select_and_fit(make, grid: list[dict], scaled: DataFrame, model_path: str, l
     earlier training rows and scored by validation RMSE; ties keep the earlier
     (simpler) candidate.  least: hours in every leaf.  blocks: see ``distinct_hours``.
     """
-    from brewfleet.functions.values import epoch_seconds
-
     train = scaled.filter(F.col("split") == "train")
-    t = epoch_seconds(F.col("bucket_start"))
-    lo, hi = train.agg(F.min(t), F.max(t)).first()
+    t = F.col("bucket_start")
+    lo, hi = train.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).select(
+        epoch_seconds(F.col("lo")), epoch_seconds(F.col("hi"))).first()
     cut = float(lo) + (1.0 - valid_share) * (float(hi) - float(lo))
     # Every candidate reads the distinct rows, so they are kept in executor memory (spilling to disk).
-    hours = distinct_hours(train.withColumn("_early", t < F.lit(cut)), [*SCALED, "product_count", "_early"], blocks).persist()
+    hours = distinct_hours(train.withColumn("_early", before_second(t, cut)), [*SCALED, "product_count", "_early"], blocks).persist()
     inner, valid = hours.filter("_early"), hours.filter("not _early")
     best, best_rmse = grid[0], float("inf")
     for params in grid:

@@ -1,8 +1,8 @@
 """The forecasting flow: logs -> hourly features -> split -> scaling -> models.
 
-Feature tables are written to the run folder and read back before model
-training, which cuts the lineage: every training epoch and every model reads
-the stored features instead of recomputing them from the raw feeds.
+Hours with events are written to the run folder, so that the feeds are cleansed once.  The
+dense series and its lags are cheaper to build from them again than to store.  The features
+that models train on are stored too: every training epoch and every model reads those.
 """
 
 from __future__ import annotations
@@ -45,13 +45,16 @@ class FeatureRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        lagged = self._stored(self.lagged, "lagged")
-        return feat.split_series(lagged, feat.split_cutoff(lagged))
+        return feat.split_series(self.lagged, feat.split_cutoff(self.lagged))
+
+    @cached_property
+    def normalized(self) -> DataFrame:
+        return feat.apply_min_max(self.split, feat.fit_min_max(self.split))
 
     @cached_property
     def scaled(self) -> DataFrame:
-        ranges = feat.fit_min_max(self.split)
-        return self._stored(feat.apply_min_max(self.split, ranges), "normalized")
+        """The normalized rows, stored for the models, which read them often."""
+        return self._stored(self.normalized, "normalized")
 
     def model_path(self, name: str) -> str:
         return f"{self.dir}/models/{name}"

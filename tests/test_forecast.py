@@ -197,6 +197,28 @@ def test_dense_series_join_nothing(spark):
     assert "Join" not in dense._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lags_equal_those_of_the_whole_series_without_sorting_it(spark):
+    rng = np.random.default_rng(4)
+    t = dt.datetime(1969, 12, 30, 22)
+    events = {m: {int(h): tuple(map(int, rng.integers(0, 4, 3))) for h in rng.choice(90, 40, replace=False)} for m in (1, 2)}
+    aligned = spark.createDataFrame(
+        [(m, t + dt.timedelta(hours=h), p, r, c, 0, None) for m, hours in events.items() for h, (p, r, c) in hours.items()],
+        "machine_id int, bucket_start timestamp_ntz, product_count bigint, rinse_count bigint, "
+        "cleaning_count bigint, info_count bigint, ext_time_mean double")
+    lagged = features.lag_features(features.fill_gaps(aligned), extra_lag_columns=("cleaning_count", "rinse_count"))
+    expected = {}
+    for m, hours in events.items():
+        for h in range(min(hours) + 3, max(hours) + 1):
+            at = t + dt.timedelta(hours=h)
+            expected[m, at] = (at.hour, at.isoweekday(), *[hours.get(h - k, (0, 0, 0)) for k in range(4)])
+    got = {(r["machine_id"], r["bucket_start"]): (r["hour_of_day"], r["weekday"], *[
+        tuple(r[f"{c}_count_lag{k}" if k else f"{c}_count"] for c in ("product", "rinse", "cleaning")) for k in range(4)])
+        for r in lagged.collect()}
+    assert got == expected and lagged.count() == len(expected)
+    after_filling = lagged._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Window" not in after_filling and "Sort" not in after_filling
+
+
 def test_equal_hours_train_as_one_weighted_row(spark, tmp_folder):
     t = dt.datetime(2024, 1, 1)
     quiet = [(1, t + dt.timedelta(hours=h), "train", 0, *[0.0] * 7) for h in range(500)]
