@@ -79,8 +79,11 @@ def forecast_linear(scaled: DataFrame, model_path: str) -> DataFrame:
     est = LinearRegression(featuresCol="features", labelCol="product_count", regParam=0.0,
                            elasticNetParam=0.0, fitIntercept=True, solver="normal",
                            standardization=False, weightCol="weight")
-    train = distinct_hours(scaled.filter(F.col("split") == "train"), [*SCALED, "product_count"])
-    return fit_and_predict(est, train, scaled, model_path, whole=False)
+    # A fit reads its rows three times, so the distinct ones are kept in executor memory (spilling to disk).
+    train = distinct_hours(scaled.filter(F.col("split") == "train"), [*SCALED, "product_count"]).persist()
+    out = fit_and_predict(est, train, scaled, model_path, whole=False)
+    train.unpersist()
+    return out
 
 
 def _forecast(whole: bool):

@@ -56,6 +56,19 @@ def test_linear_is_ordinary_least_squares(spark, tmp_folder):
     assert PipelineModel.load(f"{tmp_folder}/linear") is not None
 
 
+def test_linear_reads_the_training_hours_once(spark, tmp_folder):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(drinks):
+        read.add(1)
+        return drinks
+
+    df, _, _ = _planted(spark, n=200)
+    counted = df.where("split = 'train'").localCheckpoint().withColumn("product_count", F.udf(count, "long")("product_count"))
+    forecast.forecast_linear(counted, f"{tmp_folder}/linear")
+    assert read.value == 160
+
+
 @pytest.mark.parametrize("model", ["tree", "forest", "mlp"])
 def test_models_learn_a_planted_signal(spark, tmp_folder, model):
     df, _, y = _planted(spark)
