@@ -89,3 +89,17 @@ def test_numbered_facts_come_from_a_stored_log(spark, tmp_folder):
     stored = star.stored_log("product")
     assert not any("bronze" in f for f in stored.inputFiles())
     assert sorted(stored.collect()) == sorted(star.log("product").collect())
+
+
+def test_large_readings_are_looked_for_by_file_statistics(spark, tmp_folder):
+    values = [99999999.99, 100000000.0, -100000000.5, 1.005, 2.675, -0.125, None]
+    spark.createDataFrame([(f"h{i}", v, 5) for i, v in enumerate(values)],
+                          "record_hash string, press_final double, water_temp int").write.parquet(f"{tmp_folder}/log")
+    log = spark.read.parquet(f"{tmp_folder}/log").selectExpr("*", *[
+        f"cast(null as double) {c}" for c in facts.PRODUCT_MEASURES if c not in ("press_final", "water_temp")])
+    large = facts.oversized_readings("product", log)
+    assert sorted((r["record_hash"], r["value"]) for r in large.collect()) == [("h1", 1e8), ("h2", -100000000.5)]
+    assert "GreaterThan(press_final" in large._jdf.queryExecution().executedPlan().toString()
+    stored = log.select("record_hash", facts.measure("press_final"), facts.measure("water_temp")).orderBy("record_hash").collect()
+    assert [str(r["press_final"]) for r in stored] == ["99999999.99", "0.00", "0.00", "1.01", "2.68", "-0.13", "0.00"]
+    assert {str(r["water_temp"]) for r in stored} == {"5.00"}
